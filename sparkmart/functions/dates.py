@@ -16,12 +16,16 @@ from sparkmart.functions.text import ColumnOrName, col
 
 
 def as_timestamp(value) -> Column:
-    """A literal ``timestamp_ntz`` from a datetime, date or ISO text."""
+    """A literal ``timestamp_ntz`` from a datetime, date or ISO text.
+
+    Built from text so that neither the Python nor the session time zone
+    can shift the wall-clock value.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_date(value) -> Column:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import seconds_between
+from sparkmart.functions.dates import as_timestamp, seconds_between
 
 RUN_LOG_SCHEMA = (
     "run_id string, target_name string, node_name string, phase string, logged_at timestamp_ntz, "
@@ -79,7 +79,9 @@ def fold_runs(run_log: DataFrame) -> DataFrame:
 def daily_run_history(runs: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Runs, mean minutes, failed runs and failed tests per day over the last ``days``."""
     start = as_of - dt.timedelta(days=days)
-    recent = runs.where((F.col("started_at") >= F.lit(start)) & (F.col("started_at") < F.lit(as_of)))
+    recent = runs.where(
+        (F.col("started_at") >= as_timestamp(start)) & (F.col("started_at") < as_timestamp(as_of))
+    )
     return recent.groupBy(F.to_date("started_at").alias("run_date")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg(F.col("duration_seconds") / 60.0).alias("avg_minutes"),
