@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.operators import history as H
-from sparkmart.operators.relational import point_in_time_join
+from sparkmart.operators.relational import latest_per_key, point_in_time_join
 from sparkmart.plans.shop import Shop
 from sparkmart.sources.tables import Sources
 from sparkmart.sources.warehouse import Warehouse
@@ -29,8 +29,14 @@ DEFAULT_AS_OF = dt.datetime(2024, 11, 20)
 
 
 def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CRM extract rows, one per customer and extract."""
-    return Sources(spark, data_dir)("crm_customer_extracts").dropDuplicates([KEY, RUN])
+    """CRM extract rows, one per customer and extract.
+
+    Repeated rows of one extract are copies; should two differ, the one with
+    the latest ``updated_at`` (then the greatest values) is kept, so the
+    choice never depends on task order.
+    """
+    rows = Sources(spark, data_dir)("crm_customer_extracts")
+    return latest_per_key(rows, [KEY, RUN], ["updated_at"])
 
 
 def timestamp_history(spark: SparkSession, data_dir: str, hard_deletes: bool = False) -> DataFrame:

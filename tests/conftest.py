@@ -1,4 +1,5 @@
 import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -54,6 +55,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
