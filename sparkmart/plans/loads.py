@@ -126,7 +126,7 @@ def append_with_schema_policy(wh: Warehouse, relation: str, batch: DataFrame, po
     if added:
         spec = ", ".join(f"`{n}` {t}" for n, t in added)
         wh.spark.sql(f"ALTER TABLE {relation} ADD COLUMNS ({spec})")
-    shaped.write.insertInto(relation)
+    shaped.select(*wh.read(relation).columns).write.insertInto(relation)
 
 
 def events_schema_evolution(spark: SparkSession, data_dir: str, policy: str = "append_new_columns") -> DataFrame:

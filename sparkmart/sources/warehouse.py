@@ -102,6 +102,11 @@ class Warehouse:
     def read(self, relation: str) -> DataFrame:
         return self.spark.table(relation)
 
+    def refresh(self, relation: str) -> None:
+        """Drop cached file listings of a table written through another session."""
+        if self.exists(relation):
+            self.spark.catalog.refreshTable(relation)
+
     # -- writes --------------------------------------------------------------
     def write(
         self,
@@ -163,13 +168,15 @@ class Warehouse:
     def insert_overwrite(self, df: DataFrame, relation: str) -> None:
         """Replace only the partitions present in ``df``; others stay untouched.
 
-        Uses dynamic partition overwrite, set on the session around the write
-        (the per-write option is ignored by ``insertInto``). Columns are
-        matched by name before the positional insert.
+        Uses dynamic partition overwrite, set around the write on the session
+        that runs it (the per-write option is ignored by ``insertInto``, and a
+        streaming micro-batch carries its own session). Columns are matched by
+        name before the positional insert.
         """
         columns = self.read(relation).columns
-        with self._session_conf("spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        with self._session_conf("spark.sql.sources.partitionOverwriteMode", "dynamic", df.sparkSession):
             df.select(*columns).write.insertInto(relation, overwrite=True)
+        self.refresh(relation)
 
     def rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {_quote(old)} RENAME TO {_quote(new)}")
@@ -221,13 +228,14 @@ class Warehouse:
             )
 
     @contextmanager
-    def _session_conf(self, key: str, value: str):
-        old = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, value)
+    def _session_conf(self, key: str, value: str, session: SparkSession | None = None):
+        session = session or self.spark
+        old = session.conf.get(key, None)
+        session.conf.set(key, value)
         try:
             yield
         finally:
             if old is None:
-                self.spark.conf.unset(key)
+                session.conf.unset(key)
             else:
-                self.spark.conf.set(key, old)
+                session.conf.set(key, old)
