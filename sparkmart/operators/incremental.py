@@ -142,7 +142,9 @@ def merge_with_predicate(
 def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete target rows whose key is in the batch, then insert the whole batch.
 
-    NULL keys delete nothing; batch rows are inserted as they are.
+    NULL keys delete nothing; batch rows are inserted as they are. Rerunning
+    a batch is idempotent except for its NULL-key rows, which are inserted
+    again.
     """
     if target is None:
         return batch
