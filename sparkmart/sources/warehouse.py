@@ -59,6 +59,7 @@ class Warehouse:
         self.target = target
         self.default_schema = default_schema
         self.location_root = location_root.rstrip("/") if location_root else None
+        self._schemas: set[str] = set()
 
     @classmethod
     def for_session(
@@ -87,7 +88,9 @@ class Warehouse:
         return f"{self.schema_name(custom_schema)}.{name}"
 
     def ensure_schema(self, schema: str) -> None:
-        """Create the schema if it is missing."""
+        """Create the schema if it is missing (once per warehouse object)."""
+        if schema in self._schemas:
+            return
         if self.location_root:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{schema}` "
@@ -95,6 +98,7 @@ class Warehouse:
             )
         else:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+        self._schemas.add(schema)
 
     def exists(self, relation: str) -> bool:
         return self.spark.catalog.tableExists(relation)
