@@ -118,3 +118,52 @@ def dim_customer_status(spark: SparkSession, data_dir: str, as_of: dt.date = mar
         F.when(days <= 90, "Active").when(days <= 180, "At Risk").otherwise("Churned").alias("activity_status"),
     )
 
+
+
+def order_payment_summary(stg_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Payment position of each staged order.
+
+    Payments collapse by payment_id (repeats are copies) and are summed per
+    order before the join, so an order with many attempts is one row of the
+    aggregate. ``net_paid_cents`` is succeeded minus refunded amounts
+    (NULL amounts ignored). ``payment_state``: ``refunded`` when something
+    was refunded and nothing remains paid, ``paid`` when the net covers the
+    amount due, ``partially_paid`` when it covers part, else ``unpaid``.
+    """
+    payments = drop_copies(raw_payments, ["payment_id"]).withColumn(
+        "_status", clean_label("payment_status")
+    )
+    sums = payments.groupBy(F.col("order_id").alias("_poid")).agg(
+        F.count(F.lit(1)).alias("payment_attempts"),
+        F.coalesce(F.sum(F.when(F.col("_status") == "succeeded", F.col("amount_cents"))), F.lit(0)).alias("succeeded_cents"),
+        F.coalesce(F.sum(F.when(F.col("_status") == "refunded", F.col("amount_cents"))), F.lit(0)).alias("refunded_cents"),
+    )
+    orders = stg_orders.select(
+        "order_id", "customer_id", "status_code",
+        (F.col("order_total_cents") - F.coalesce(F.col("discount_cents"), F.lit(0))).alias("amount_due_cents"),
+    )
+    joined = orders.join(sums, orders["order_id"] == sums["_poid"], "left")
+    succeeded = F.coalesce(F.col("succeeded_cents"), F.lit(0))
+    refunded = F.coalesce(F.col("refunded_cents"), F.lit(0))
+    net = succeeded - refunded
+    due = F.col("amount_due_cents")
+    state = (
+        F.when((refunded > 0) & (net <= 0), "refunded")
+        .when((net > 0) & (net >= due), "paid")
+        .when(net > 0, "partially_paid")
+        .otherwise("unpaid")
+    )
+    return joined.select(
+        "order_id", "customer_id", "status_code", "amount_due_cents",
+        F.coalesce(F.col("payment_attempts"), F.lit(0)).cast("bigint").alias("payment_attempts"),
+        succeeded.cast("bigint").alias("succeeded_cents"),
+        refunded.cast("bigint").alias("refunded_cents"),
+        net.cast("bigint").alias("net_paid_cents"),
+        state.alias("payment_state"),
+    )
+
+
+def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment attempts, paid and refunded amounts and payment state per staged order."""
+    shop = Shop(spark, data_dir)
+    return order_payment_summary(shop.stg_orders(), shop.src("raw_payments"))

@@ -298,3 +298,39 @@ def fct_orders(
         "customer_order_number",
         F.when(completed, F.col("order_total")).otherwise(F.lit(0.0)).alias("net_revenue"),
     )
+
+
+def fct_order_lines(
+    raw_order_lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """One row per order line of a staged order, with order and product attributes.
+
+    Lines repeated under one (order_id, line_number) are copies and collapse.
+    Amounts are in currency units; ``net_line_revenue`` counts completed
+    orders only. A product bought in a large share of lines is a hot key of
+    the product join; that join is either a checked broadcast or, for a large
+    catalogue, a sort-merge join whose skewed partitions adaptive execution
+    splits.
+    """
+    from sparkmart.functions.keys import surrogate_key
+    from sparkmart.functions.numeric import cents_to_amount
+
+    lines = raw_order_lines.dropDuplicates(["order_id", "line_number"])
+    orders = with_status_category(stg_orders, statuses).select(
+        F.col("order_id").alias("_oid"), "customer_id", "order_date", "status_category"
+    )
+    products = stg_products.select(F.col("product_id").alias("_pid"), "product_name", "product_category")
+    joined = lines.join(orders, lines["order_id"] == orders["_oid"], "inner").join(
+        products, lines["product_id"] == products["_pid"], "left"
+    )
+    completed = flag(F.col("status_category") == COMPLETED)
+    line_total = cents_to_amount("line_total_cents")
+    return joined.select(
+        surrogate_key("order_id", "line_number").alias("line_key"),
+        "order_id", "line_number", "product_id", "product_name", "product_category",
+        "customer_id", "order_date", "status_category", "quantity",
+        cents_to_amount("unit_price_cents").alias("unit_price"),
+        line_total.alias("line_total"),
+        completed.alias("is_completed"),
+        F.when(completed, line_total).otherwise(F.lit(0.0)).alias("net_line_revenue"),
+    )

@@ -125,3 +125,11 @@ def fct_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return publish(Warehouse.for_session(spark), shop.fct_orders(), "fct_orders",
                    marts.FCT_ORDERS_SCHEMA, "marts")
+
+
+def fct_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the line-level order fact: one row per line of a staged order."""
+    shop = Shop(spark, data_dir)
+    df = marts.fct_order_lines(shop.src("raw_order_lines"), shop.stg_orders(), shop.stg_products(), shop.statuses())
+    wh = Warehouse.for_session(spark)
+    return wh.read(wh.write(df, "fct_order_lines", "marts"))
