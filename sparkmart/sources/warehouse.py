@@ -156,8 +156,10 @@ class Warehouse:
     ) -> str:
         """Replace a table with a state that may have been computed from it.
 
-        The new rows go to ``<name>__staging``; only once that write has
-        succeeded is the old table dropped and the staging one renamed.
+        The new rows go to ``<name>__staging``. Only once that write has
+        succeeded are the names swapped, and only after the swap is the old
+        state (now under the staging name) dropped. A failure at any point
+        leaves a complete table under the live name.
         """
         relation = self.relation(name, custom_schema)
         if not self.exists(relation):
@@ -165,8 +167,8 @@ class Warehouse:
         staging = relation + "__staging"
         self.drop(staging)
         self.write(df, staging, partition_by=partition_by)
-        self.drop(relation)
-        self.rename(staging, relation)
+        self.swap(relation, staging)
+        self.drop(staging)
         return relation
 
     def insert_overwrite(self, df: DataFrame, relation: str) -> None:
