@@ -53,6 +53,7 @@ def test_hours_across_midnight(spark):
 
 
 def test_projection_helpers(spark):
+    # Made-up contact details for the test.
     df = spark.createDataFrame([("1", "true", "x@mail.com", "0612345678")], "id string, flag string, email string, phone string")
     out = rename_and_cast(df, {"flag": "is_flag"}, {"id": "bigint", "is_flag": "boolean"})
     assert out.dtypes[:2] == [("id", "bigint"), ("is_flag", "boolean")] and out.first()["is_flag"] is True

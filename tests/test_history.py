@@ -31,6 +31,7 @@ def as_set(df, cols):
 @pytest.fixture(scope="module")
 def small_extracts(spark):
     t = dt.datetime
+    # Made-up customer extracts for the test.
     rows = [
         # run 1
         (1, t(2024, 1, 7), 1, "ann", "paris", t(2024, 1, 1)),
