@@ -102,3 +102,27 @@ def test_snapshot_laws(spark):
                      & (F.col("b.valid_from") < F.coalesce(F.col("a.valid_to"), F.lit(dt.datetime(9999, 1, 1)))))
     assert overlap.count() == 0
     assert hist.select("scd_id").distinct().count() == hist.count()
+
+
+@pytest.mark.parametrize("strategy,hard", [("timestamp", False), ("timestamp", True), ("check", False)])
+def test_rerunning_an_extract_changes_nothing(spark, small_extracts, strategy, hard):
+    check = ["name", "city"] if strategy == "check" else None
+    once = replay(spark, small_extracts, ATTRS, strategy, hard, check)
+    hist = None
+    for r in sorted(small_extracts.select("run", "run_time").distinct().collect()):
+        batch = small_extracts.where(F.col("run") == r["run"]).select("id", *ATTRS)
+        for _ in range(2):
+            hist = H.snapshot_run(hist, batch, "id", r["run_time"], ATTRS, strategy,
+                                  check_cols=check, hard_deletes=hard)
+            hist = spark.createDataFrame(hist.collect(), hist.schema)
+    cols = ["scd_id", "id", "name", "city", "updated_at", "valid_from", "valid_to"]
+    assert as_set(hist, cols) == as_set(once, cols)
+
+
+def test_point_in_time_join_keeps_every_order(spark):
+    data = sf_dir("0.01")
+    joined = S.orders_point_in_time_customer(spark, data)
+    from sparkmart.plans.shop import Shop
+
+    assert joined.count() == Shop(spark, data).stg_orders().count()
+    assert joined.select("order_id").distinct().count() == joined.count()
