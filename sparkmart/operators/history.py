@@ -56,15 +56,17 @@ def snapshot_history(
     of its ``updated_at`` and its last ``valid_to``. Versions end where the
     next one starts. ``scd_id`` is a hash of the key and ``valid_from``.
     """
-    runs = extracts.select(run_col, run_time_col).distinct()
+    # One row per run (its earliest time), numbered in run order: bounded by the run count.
+    runs = extracts.groupBy(run_col).agg(F.min(run_time_col).alias(run_time_col))
     order = Window.orderBy(run_col)
     run_index = runs.select(
         run_col,
+        run_time_col,
         F.row_number().over(order).alias("_ri"),
         F.lead(run_time_col).over(order).alias("_next_run_time"),
     )
     run_index = checked_lookup(run_index)
-    rows = extracts.join(run_index, run_col, "inner")
+    rows = extracts.drop(run_time_col).join(run_index, run_col, "inner")
 
     w = Window.partitionBy(key).orderBy("_ri")
     watched = list(check_cols or attributes)
