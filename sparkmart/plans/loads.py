@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import as_timestamp
 from sparkmart.functions.json import flatten_json
 from sparkmart.operators import incremental as inc
+from sparkmart.operators.maintenance import write_partitioned
 from sparkmart.operators.relational import latest_per_key
 from sparkmart.sources.tables import Sources
 from sparkmart.sources.warehouse import Warehouse
@@ -37,9 +38,12 @@ def valid_events() -> F.Column:
     return F.col("event_timestamp").isNotNull() & (F.col("event_timestamp") <= F.col("_loaded_at"))
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+def _store(spark: SparkSession, df: DataFrame, name: str, partition_by=None, spread_by=()) -> DataFrame:
     wh = Warehouse.for_session(spark)
-    relation = wh.write(df, name, LOADS_SCHEMA, partition_by=partition_by)
+    if partition_by:
+        relation = write_partitioned(wh, df, name, partition_by, LOADS_SCHEMA, spread_by=spread_by)
+    else:
+        relation = wh.write(df, name, LOADS_SCHEMA)
     return wh.read(relation)
 
 
@@ -101,7 +105,7 @@ def events_insert_overwrite_by_day(spark: SparkSession, data_dir: str) -> DataFr
         "event_date", F.to_date("event_timestamp")
     )
     final = inc.backfill_insert_overwrite(inc.with_run(events, "_loaded_at"), "event_date")
-    return _store(spark, final.select(*EVENT_COLUMNS, "event_date"), "events_by_day", ["event_date"])
+    return _store(spark, final.select(*EVENT_COLUMNS, "event_date"), "events_by_day", ["event_date"], ["event_id"])
 
 
 def orders_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
