@@ -47,12 +47,24 @@ def seed_profile(df: DataFrame, key: str) -> dict:
 def validate_seeds(seeds: Mapping[str, DataFrame]) -> dict[str, int]:
     """Validate every seed's code column; raise :class:`SeedError` on the first failure.
 
-    Returns the row count of each seed.
+    The profiles of all seeds are one union of aggregates, evaluated in one
+    job. Returns the row count of each seed.
     """
+    parts = [
+        df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(df.columns[0]).alias("keys"),
+            F.count_distinct(df.columns[0]).alias("distinct_keys"),
+        ).select(F.lit(name).alias("seed"), "rows", "keys", "distinct_keys")
+        for name, df in seeds.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    profiles = {r["seed"]: r for r in union.collect()}
     counts = {}
     for name, df in seeds.items():
-        key = df.columns[0]
-        p = seed_profile(df, key)
+        key, p = df.columns[0], profiles[name]
         if p["keys"] != p["rows"]:
             raise SeedError(f"seed {name}: {p['rows'] - p['keys']} NULL values in {key}")
         if p["distinct_keys"] != p["keys"]:
