@@ -313,6 +313,7 @@ def run_daily_load(
     update_columns: Sequence[str] | None = None,
     eligible: Column | None = None,
     full_refresh: bool = False,
+    order_by: Sequence[str] | None = None,
 ) -> str:
     """One incremental run against a stored table, written back.
 
@@ -320,14 +321,15 @@ def run_daily_load(
     ``merge_predicate``, ``delete_insert``, ``insert_overwrite``. A missing
     or empty target (or ``full_refresh``) is a first run. With ``ts`` set, the
     batch is first narrowed by the strict newer-than-max filter. Rerunning
-    the same batch changes nothing.
+    the same batch changes nothing. For the merge strategies each key keeps
+    its greatest row by ``order_by`` (default ``ts``).
     """
     relation = warehouse.relation(table)
     target = None if full_refresh or not warehouse.exists(relation) else warehouse.read(relation)
     if target is not None and ts is not None:
         batch = incremental_filter(batch, target, ts)
     if strategy in ("merge", "merge_update_columns", "merge_predicate") and ts is not None:
-        batch = one_row_per_key(batch, keys, [ts])
+        batch = one_row_per_key(batch, keys, list(order_by or [ts]))
     if target is None:
         new = batch
     elif strategy == "append":

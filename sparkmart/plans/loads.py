@@ -47,19 +47,65 @@ def _store(spark: SparkSession, df: DataFrame, name: str, partition_by=None, spr
     return wh.read(relation)
 
 
+def _latest_run(runs: DataFrame):
+    """The latest load date of a run-tagged source (a scalar)."""
+    return runs.agg(F.max(inc.RUN)).first()[0]
+
+
+def _history_then_latest_day(
+    spark: SparkSession,
+    runs: DataFrame,
+    name: str,
+    backfill,
+    columns: list[str],
+    strategy: str,
+    partition_by: list[str] | None = None,
+    spread_by=(),
+    **options,
+) -> DataFrame:
+    """Backfill every load date but the latest in one pass, store the target,
+    then apply the latest date as the stored daily run (written again).
+
+    The result equals the one-pass backfill of all dates; the latest day
+    goes through the same writer a scheduler calls every day.
+    """
+    latest = _latest_run(runs)
+    earlier = runs.where(F.col(inc.RUN) < F.lit(latest)) if latest is not None else runs
+    stored = _store(spark, backfill(earlier).select(*columns), name, partition_by, spread_by)
+    if latest is None:
+        return stored
+    wh = Warehouse.for_session(spark)
+    batch = runs.where(F.col(inc.RUN) == F.lit(latest)).select(*columns)
+    relation = wh.relation(name, LOADS_SCHEMA)
+    partition_col = partition_by[0] if partition_by else None
+    inc.run_daily_load(wh, relation, batch, strategy, partition_col=partition_col, **options)
+    return wh.read(relation)
+
+
+def _event_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.with_run(Sources(spark, data_dir)("raw_events"), "_loaded_at")
+
+
 def events_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily loads of events newer than the loaded maximum, merged on event_id."""
-    runs = inc.with_run(Sources(spark, data_dir)("raw_events"), "_loaded_at")
-    accepted = inc.accept_newer_than_max(runs, "event_timestamp", valid_events())
-    final = inc.backfill_merge(accepted, ["event_id"], ["event_timestamp", "_loaded_at"])
-    return _store(spark, final.select(*EVENT_COLUMNS), "events_merged")
+    runs = _event_runs(spark, data_dir).where(valid_events())
+
+    def backfill(r):
+        accepted = inc.accept_newer_than_max(r, "event_timestamp")
+        return inc.backfill_merge(accepted, ["event_id"], ["event_timestamp", "_loaded_at"])
+
+    return _history_then_latest_day(spark, runs, "events_merged", backfill, EVENT_COLUMNS, "merge",
+                                    keys=["event_id"], ts="event_timestamp",
+                                    order_by=["event_timestamp", "_loaded_at"])
 
 
 def events_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily appends of events newer than the loaded maximum, without key matching."""
-    runs = inc.with_run(Sources(spark, data_dir)("raw_events"), "_loaded_at")
-    accepted = inc.accept_newer_than_max(runs, "event_timestamp", valid_events())
-    return _store(spark, accepted.select(*EVENT_COLUMNS), "events_appended")
+    runs = _event_runs(spark, data_dir).where(valid_events())
+    return _history_then_latest_day(
+        spark, runs, "events_appended", lambda r: inc.accept_newer_than_max(r, "event_timestamp"),
+        EVENT_COLUMNS, "append", ts="event_timestamp",
+    )
 
 
 def _order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,43 +115,59 @@ def _order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily merge of the order feed into current orders, filtered on updated_at."""
-    accepted = inc.accept_newer_than_max(_order_runs(spark, data_dir), "updated_at")
-    final = inc.backfill_merge(accepted, ["order_id"], ["updated_at"])
-    return _store(spark, final.select(*ORDER_COLUMNS), "orders_current")
+    def backfill(r):
+        return inc.backfill_merge(inc.accept_newer_than_max(r, "updated_at"), ["order_id"], ["updated_at"])
+
+    return _history_then_latest_day(spark, _order_runs(spark, data_dir), "orders_current", backfill,
+                                    ORDER_COLUMNS, "merge", keys=["order_id"], ts="updated_at")
 
 
 def orders_merge_update_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order merge that updates only status and update time on a match."""
-    accepted = inc.accept_newer_than_max(_order_runs(spark, data_dir), "updated_at")
-    final = inc.backfill_merge_update_columns(
-        accepted, ["order_id"], ["updated_at"], ["status_code", "updated_at"]
-    )
-    return _store(spark, final.select(*ORDER_COLUMNS), "orders_status_tracked")
+    updated = ["status_code", "updated_at"]
+
+    def backfill(r):
+        accepted = inc.accept_newer_than_max(r, "updated_at")
+        return inc.backfill_merge_update_columns(accepted, ["order_id"], ["updated_at"], updated)
+
+    return _history_then_latest_day(spark, _order_runs(spark, data_dir), "orders_status_tracked", backfill,
+                                    ORDER_COLUMNS, "merge_update_columns", keys=["order_id"], ts="updated_at",
+                                    update_columns=updated)
 
 
 def orders_merge_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order merge where only target rows updated in the last 30 days can match."""
-    accepted = inc.accept_newer_than_max(_order_runs(spark, data_dir), "updated_at")
-    final = inc.backfill_merge_with_predicate(
-        accepted, ["order_id"], ["updated_at"], "updated_at", MERGE_WINDOW_DAYS
-    )
-    return _store(spark, final.select(*ORDER_COLUMNS), "orders_recent_merge")
+    runs = _order_runs(spark, data_dir)
+
+    def backfill(r):
+        accepted = inc.accept_newer_than_max(r, "updated_at")
+        return inc.backfill_merge_with_predicate(accepted, ["order_id"], ["updated_at"], "updated_at",
+                                                 MERGE_WINDOW_DAYS)
+
+    latest = _latest_run(runs)
+    window_start = F.date_sub(F.lit(latest), MERGE_WINDOW_DAYS).cast("timestamp_ntz") if latest else F.lit(None)
+    return _history_then_latest_day(spark, runs, "orders_recent_merge", backfill, ORDER_COLUMNS,
+                                    "merge_predicate", keys=["order_id"], ts="updated_at",
+                                    eligible=F.col("updated_at") >= window_start)
 
 
 def orders_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delete+insert by order_id, without a newer-than filter."""
     runs = inc.with_run(Sources(spark, data_dir)("raw_orders"), "_loaded_at")
-    final = inc.backfill_delete_insert(runs, ["order_id"])
-    return _store(spark, final.select(*ORDER_COLUMNS), "orders_delete_insert")
+    return _history_then_latest_day(
+        spark, runs, "orders_delete_insert", lambda r: inc.backfill_delete_insert(r, ["order_id"]),
+        ORDER_COLUMNS, "delete_insert", keys=["order_id"],
+    )
 
 
 def events_insert_overwrite_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily loads that replace only the event-date partitions present in each batch."""
-    events = Sources(spark, data_dir)("raw_events").withColumn(
-        "event_date", F.to_date("event_timestamp")
+    events = Sources(spark, data_dir)("raw_events").withColumn("event_date", F.to_date("event_timestamp"))
+    runs = inc.with_run(events, "_loaded_at")
+    return _history_then_latest_day(
+        spark, runs, "events_by_day", lambda r: inc.backfill_insert_overwrite(r, "event_date"),
+        [*EVENT_COLUMNS, "event_date"], "insert_overwrite", partition_by=["event_date"], spread_by=["event_id"],
     )
-    final = inc.backfill_insert_overwrite(inc.with_run(events, "_loaded_at"), "event_date")
-    return _store(spark, final.select(*EVENT_COLUMNS, "event_date"), "events_by_day", ["event_date"], ["event_id"])
 
 
 def orders_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
