@@ -115,7 +115,8 @@ def snapshot_history(
         F.col("_last._next_run_time"),
     )
     ends = seg_end.select(key, "_segment", closes_at.alias("_segment_closed_at"))
-    vw = Window.partitionBy(key, "_segment").orderBy("valid_from", "_ri")
+    # Versions follow each other in run order; a version ends where the next one starts.
+    vw = Window.partitionBy(key, "_segment").orderBy("_ri")
     versions = versions.join(ends, [key, "_segment"], "left")
     versions = versions.withColumn(
         "valid_to", F.coalesce(F.lead("valid_from").over(vw), F.col("_segment_closed_at"))

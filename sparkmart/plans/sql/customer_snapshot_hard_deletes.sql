@@ -37,5 +37,5 @@ SELECT md5('' || length(v.customer_id::VARCHAR) || ':' || v.customer_id::VARCHAR
            || length(strftime(v.valid_from, '%Y-%m-%d %H:%M:%S')) || ':' || strftime(v.valid_from, '%Y-%m-%d %H:%M:%S')) AS scd_id,
        v.customer_id, v.customer_name, v.email, v.city, v.country_code, v.loyalty_tier, v.is_deleted, v.updated_at,
        v.valid_from,
-       coalesce(lead(v.valid_from) OVER (PARTITION BY v.customer_id, v.segment ORDER BY v.valid_from, v.ri), c.closed_at) AS valid_to
+       coalesce(lead(v.valid_from) OVER (PARTITION BY v.customer_id, v.segment ORDER BY v.ri), c.closed_at) AS valid_to
 FROM v JOIN closes c ON v.customer_id = c.customer_id AND v.segment = c.segment

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -25,7 +27,8 @@ def replay(spark, extracts, attributes, strategy, hard_deletes, check_cols=None,
 
 
 def as_set(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    out = [tuple(r) for r in df.select(*cols).collect()]
+    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +129,31 @@ def test_point_in_time_join_keeps_every_order(spark):
 
     assert joined.count() == Shop(spark, data).stg_orders().count()
     assert joined.select("order_id").distinct().count() == joined.count()
+
+
+@st.composite
+def random_extracts(draw):
+    # Made-up extracts: which customers appear in which run, with what city and change time.
+    rows = []
+    for run in range(1, draw(st.integers(2, 5)) + 1):
+        run_time = dt.datetime(2024, 1, 1) + dt.timedelta(days=7 * run)
+        for cid in range(1, 4):
+            if draw(st.booleans()):
+                city = draw(st.sampled_from(["paris", "lyon", None]))
+                updated = dt.datetime(2024, 1, 1) + dt.timedelta(days=draw(st.integers(0, 7 * run)))
+                rows.append((run, run_time, cid, "n", city, updated))
+    return rows
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=random_extracts(), hard=st.booleans(), strategy=st.sampled_from(["timestamp", "check"]))
+def test_one_pass_equals_replay_random(spark, rows, hard, strategy):
+    if not rows:
+        return
+    extracts = spark.createDataFrame(
+        rows, "run int, run_time timestamp_ntz, id bigint, name string, city string, updated_at timestamp_ntz")
+    check = ["name", "city"] if strategy == "check" else None
+    fast = H.snapshot_history(extracts, "id", "run", "run_time", ATTRS, strategy, check_cols=check, hard_deletes=hard)
+    slow = replay(spark, extracts, ATTRS, strategy, hard, check)
+    cols = ["id", "name", "city", "updated_at", "valid_from", "valid_to"]
+    assert as_set(fast, cols) == as_set(slow, cols)
