@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.tables import stored
+from sparkmart.llm.tables import joinable, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# A filter of more words than this is joined by a shuffle instead of a broadcast.
-BROADCAST_WORDS = 1_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -60,8 +58,7 @@ def repeat_filter(fingerprints: DataFrame, words: int) -> DataFrame:
 def build_filter(fingerprints: DataFrame) -> tuple[DataFrame, int]:
     """The repeat filter of a table with ``text_sha256``, ready to join, and its size in words."""
     words = max(1024, fingerprints.count() // 2)
-    repeats = stored(repeat_filter(fingerprints, words), "repeat-filter")
-    return (F.broadcast(repeats) if repeats.count() <= BROADCAST_WORDS else repeats), words
+    return joinable(stored(repeat_filter(fingerprints, words), "repeat-filter")), words
 
 
 def with_repeat_flag(rows: DataFrame, sha256: str, repeats: DataFrame, words: int, flag: str) -> DataFrame:
