@@ -140,7 +140,7 @@ def classify_texts(column: pa.Array, model: LanguageModel) -> tuple[list[str], n
         total = np.concatenate([np.zeros((1, weighted.shape[1])), np.cumsum(weighted, axis=0, dtype=np.float64)])
         mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
         best = mean.argmax(axis=1)
-        names += [model.languages[k] for k in best]
+        names += [model.languages[k] if size else UNDETERMINED for k, size in zip(best, np.diff(offsets))]
         scores[first:end] = np.clip(mean[np.arange(len(best)), best], 0, 1)
     return names, scores
 
