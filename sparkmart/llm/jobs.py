@@ -20,8 +20,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document. A third of the ids is held out from training."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = split_of(F.col("doc_id"), 3) == 1
-    learned = labels.where(~held_out).select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id")
-    model = quality_classifier.train(learned)
+    model = quality_classifier.train(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -71,7 +70,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether its content lines outweigh its boilerplate."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    model = line_quality.train(labels.select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id"))
+    model = line_quality.train(docs, labels)
     return line_quality.quality_verdicts(docs, model)
 
 

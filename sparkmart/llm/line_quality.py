@@ -176,28 +176,28 @@ def line_features(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", max_rows: int = 1500) -> LineModel:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", max_rows: int = 1500) -> LineModel:
     """Fit on at most ``max_rows`` documents with a quality label (1 good, 0 bad), chosen by hashed ``key``.
 
     Long documents are learned in stretches of ``CHUNK`` lines. Without documents of both
     labels, every line is content.
     """
-    keys = bounded_sample(labelled.where(F.col(label).isNotNull()).select(key, F.col(label).alias("sampled_label")), key, max_rows)
-    sample = labelled.select(key, text).join(F.broadcast(keys), key).select(line_features(text), "sampled_label")
+    keys = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("sampled_label")), key, max_rows)
+    sample = docs.select(key, text).join(F.broadcast(keys), key).select(line_features(text), "sampled_label")
     rows = [(np.frombuffer(f, np.float32).reshape(-1, len(FEATURES)), good) for f, good in sample.toLocalIterator() if f]
     if len({bool(good) for _, good in rows}) < 2:
         return LineModel(np.zeros((len(FEATURES), 2)), np.zeros((2, 2)))
     lines = np.concatenate([f for f, _ in rows]).astype(np.float64)
     bad = np.concatenate([np.full(len(f), 0 if good else 1) for f, good in rows])
-    labels = np.where((bad == 1) & (fit_lines(lines, bad) > 0.5), BOILERPLATE, CONTENT)
+    marks = np.where((bad == 1) & (fit_lines(lines, bad) > 0.5), BOILERPLATE, CONTENT)
     chunks, at = [], 0
     for f, _ in rows:
         chunks += [(at + k, min(CHUNK, len(f) - k)) for k in range(0, len(f), CHUNK)]
         at += len(f)
-    features, marks, real = np.zeros((len(chunks), CHUNK, len(FEATURES))), np.zeros((len(chunks), CHUNK), int), np.zeros((len(chunks), CHUNK), bool)
+    features, held, real = np.zeros((len(chunks), CHUNK, len(FEATURES))), np.zeros((len(chunks), CHUNK), int), np.zeros((len(chunks), CHUNK), bool)
     for n, (first, size) in enumerate(chunks):
-        features[n, :size], marks[n, :size], real[n, :size] = lines[first:first + size], labels[first:first + size], True
-    return fit_field(features, marks, real)
+        features[n, :size], held[n, :size], real[n, :size] = lines[first:first + size], marks[first:first + size], True
+    return fit_field(features, held, real)
 
 
 def judge_lines(text: Column | str, model: LineModel) -> Column:

@@ -29,10 +29,10 @@ from sparkmart.llm import bytetext
 CAPACITY = 2048
 SHORT = 96
 END_ID = 1
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 1_000_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
-# Letters and digits that can be tokenised apart from their neighbours: see `safe_cuts`.
+# Letters and digits that can be tokenised apart from their neighbours.
 ASCII_LETTER = np.zeros(256, bool)
 ASCII_LETTER[ord("a"):ord("z") + 1] = ASCII_LETTER[ord("A"):ord("Z") + 1] = True
 PLAIN_SYMBOL = bytetext.CLASSES == bytetext.SYMBOL
@@ -57,7 +57,6 @@ class WordTokenizer:
 
     def fragments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each fragment, and each document's bounds in them."""
-        after, before = data[1:], data[:-1]
         cut = np.zeros(len(data) + 1, bool)
         space = IS_SPACE[data]
         digit, letter, symbol = ASCII_DIGIT[data], ASCII_LETTER[data], PLAIN_SYMBOL[data]
@@ -183,6 +182,8 @@ def pack_batches(batches: Iterator[pa.RecordBatch], definition: str, worker: int
                 full, room = [], CAPACITY
     if full:
         record(bins.close(full))
+    # The worker process lives on; its memory is for the next task.
+    tokenizer.known.clear()
     if rows:
         yield batch()
 
@@ -191,7 +192,7 @@ _tokenizers: dict[int, WordTokenizer] = {}
 
 
 def tokenizer_for(definition: str) -> WordTokenizer:
-    """The worker process's tokenizer, with the words that it has met."""
+    """The worker process's tokenizer; loading it takes longer than a small task."""
     key = hash(definition)
     if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

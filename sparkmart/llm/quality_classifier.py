@@ -98,13 +98,13 @@ def follow_regularised_leader(examples: list[tuple[np.ndarray, np.ndarray, float
     return QualityModel(weights_of(gradient, squares).astype(np.float32), float(bias))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", max_rows: int = 6000) -> QualityModel:
-    """Fit on at most ``max_rows`` rows of ``labelled``, chosen by hashed ``key``.
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", max_rows: int = 6000) -> QualityModel:
+    """Fit on the texts of at most ``max_rows`` rows of ``labels``, chosen by hashed ``key``.
 
     Rows without a label don't count. Without any row, every score is 0.5.
     """
-    keys = bounded_sample(labelled.where(F.col(label).isNotNull()).select(key, F.col(label).alias("sampled_label")), key, max_rows)
-    sample = labelled.select(key, text).join(F.broadcast(keys), key)
+    keys = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("sampled_label")), key, max_rows)
+    sample = docs.select(key, text).join(F.broadcast(keys), key)
     examples = []
     for features, target in sample.select(feature_shares(text), "sampled_label").toLocalIterator():
         index = np.frombuffer(features, np.int32, len(features) // 8)

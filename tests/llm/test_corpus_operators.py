@@ -257,11 +257,11 @@ def labelled_docs(spark):
 
 def test_quality_classifier(spark, odd, empty):
     docs = labelled_docs(spark)
-    model = quality_classifier.train(docs.where("doc_id % 3 <> 1"))
+    model = quality_classifier.train(docs, docs.where("doc_id % 3 <> 1"))
     held = docs.where("doc_id % 3 = 1").select("quality", quality_classifier.quality_score("text", model).alias("score")).collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in held]) > 0.95
     assert all(0 <= r.score <= 1 for r in odd.select(quality_classifier.quality_score("text", model).alias("score")).collect())
-    untaught = quality_classifier.train(empty.withColumn("quality", F.lit(1)))
+    untaught = quality_classifier.train(empty, empty.withColumn("quality", F.lit(1)))
     assert {r.s for r in odd.select(quality_classifier.quality_score("text", untaught).alias("s")).collect()} == {0.5}
 
 
@@ -279,7 +279,7 @@ def counted(text):
 
 def test_line_counts_and_verdicts(spark, odd, empty):
     docs = labelled_docs(spark)
-    model = line_quality.train(docs)
+    model = line_quality.train(docs, docs)
     judged = {r.doc_id: r for r in line_quality.quality_verdicts(docs, model).collect()}
     assert np.mean([judged[r.doc_id].kept == bool(r.quality) for r in docs.collect()]) > 0.95
     texts = ["a b c d e\na b c d e\n\n x\n x \n|é#|", "one\r\none\n", "w " * 30, *[r[1] for r in odd_rows()]]
@@ -287,7 +287,7 @@ def test_line_counts_and_verdicts(spark, odd, empty):
     for r in line_quality.quality_verdicts(made, model).collect():
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counted(texts[r.doc_id])
         assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) and not (r.base_failed and r.kept)
-    assert line_quality.quality_verdicts(empty, line_quality.train(empty.withColumn("quality", F.lit(1)))).count() == 0
+    assert line_quality.quality_verdicts(empty, line_quality.train(empty, empty.withColumn("quality", F.lit(1)))).count() == 0
 
 
 def test_viterbi_against_all_labellings():
