@@ -122,8 +122,7 @@ def check_expression(df: DataFrame, expression: str | Column) -> DataFrame:
 def check_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """Non-NULL text that does not fully match ``pattern``."""
     c = F.col(column)
-    anchored = pattern if pattern.startswith("^") else "^(?:" + pattern + ")$"
-    return df.where(c.isNotNull() & ~c.rlike(anchored))
+    return df.where(c.isNotNull() & ~c.rlike(r"\A(?:" + pattern + r")\z"))
 
 
 def check_recency(df: DataFrame, column: str, as_of, interval: dt.timedelta) -> DataFrame:
@@ -290,13 +289,12 @@ def run_suite(
     warehouse=None,
     store_schema: str | None = None,
     fail_on_error: bool = False,
-    store_limit: int | None = None,
 ) -> DataFrame:
     """Evaluate a suite, store the failing rows of each failing check, report.
 
     The summary is written first, then each check whose count is above 0
-    gets its violations written to its own table (replaced per run; at most
-    ``store_limit`` rows when set, the count is unaffected). With
+    gets its violations written to its own table (replaced per run; emptied
+    when the check passes again). With
     ``fail_on_error`` a status ``error`` raises :class:`CheckSuiteFailed`
     after everything is stored. Returns the summary table.
     """
@@ -307,9 +305,11 @@ def run_suite(
     stored = warehouse.read(relation)
     failing = {r["check_name"]: r["status"] for r in stored.where("failures > 0").collect()}
     for c in checks:
+        table = c.store_as or c.name
         if c.name in failing:
-            rows = c.violations.limit(store_limit) if store_limit else c.violations
-            warehouse.write(rows, c.store_as or c.name, store_schema)
+            warehouse.write(c.violations, table, store_schema)
+        elif warehouse.exists(warehouse.relation(table, store_schema)):
+            warehouse.write(c.violations.where(F.lit(False)), table, store_schema)
     errors = [name for name, status in failing.items() if status == "error"]
     if fail_on_error and errors:
         raise CheckSuiteFailed(sorted(errors))

@@ -75,10 +75,21 @@ def one_row_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return batch.dropDuplicates()
 
 
+def unique_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch without copies; different rows for one key raise. NULL keys are not compared."""
+    rows = batch.dropDuplicates()
+    keyed = rows.select(F.struct(*keys).alias("key")).where(" and ".join(f"key.`{k}` is not null" for k in keys))
+    twice = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").first()
+    if twice:
+        raise DuplicateKeyError(f"the batch holds different rows for key {tuple(twice['key'])}")
+    return rows
+
+
 def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert: batch rows replace target rows with the same key (null-safe), new keys insert."""
     if target is None:
         return batch
+    batch = unique_rows(batch, keys)
     batch_keys = batch.select(*keys).distinct()
     kept = target.join(batch_keys, _key_match(target, batch_keys, keys), "left_anti")
     return kept.unionByName(batch)
@@ -98,6 +109,7 @@ def merge_update_columns(
     """
     if target is None:
         return batch
+    batch = unique_rows(batch, keys)
     non_keys = [c for c in target.columns if c not in keys]
     if update_columns is not None:
         updated = set(update_columns)
@@ -333,7 +345,7 @@ def run_daily_load(
     if target is None:
         new = batch
     elif strategy == "append":
-        new = append(target, batch)
+        return warehouse.write(batch.select(*target.columns), relation, mode="append", partition_by=[partition_col] if partition_col else None)
     elif strategy == "merge":
         new = merge(target, batch, keys)
     elif strategy == "merge_update_columns":

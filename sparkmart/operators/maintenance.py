@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from sparkmart.functions.dates import as_timestamp
 
 
 def write_clustered(wh, df: DataFrame, name: str, range_by: Sequence[str], sort_by: Sequence[str],
-                    num_files: int, custom_schema: str | None = None) -> str:
+                    custom_schema: str | None = None) -> str:
     """Write files that cover disjoint ranges of ``range_by``, rows sorted inside each file.
 
-    Parquet min/max statistics then let a range filter skip whole files.
+    Parquet min/max statistics then let a range filter skip whole files. The number
+    of files follows the session's shuffle partitions and their adaptive merging.
     """
-    laid_out = df.repartitionByRange(num_files, *range_by).sortWithinPartitions(*sort_by)
+    laid_out = df.repartitionByRange(*range_by).sortWithinPartitions(*sort_by)
     return wh.write(laid_out, name, custom_schema)
 
 
@@ -76,7 +78,10 @@ def retention_purge(wh, relation: str, ts_col: str, cutoff: dt.datetime, partiti
         straddling = wh.read(relation).where(
             (F.col(partition_col) == F.lit(cut_date)) & (F.col(ts_col) >= cut)
         )
-        wh.insert_overwrite(straddling, relation)
+        if straddling.take(1):
+            wh.insert_overwrite(straddling, relation)
+        else:
+            wh.spark.sql(f"ALTER TABLE {relation} DROP IF EXISTS PARTITION ({partition_col} = DATE'{cut_date}')")
 
 
 def table_stats(wh, tables: Mapping[str, DataFrame], loaded_at: str = "_loaded_at",
@@ -110,9 +115,11 @@ def analyse(wh, df: DataFrame, name: str, schema: str) -> None:
     """
     wh.ensure_schema(schema)
     paths = df.inputFiles()
-    if len(paths) != 1:
+    if not paths:
         return
+    folders = os.path.commonprefix([p.rsplit("/", 1)[0] + "/" for p in paths])
+    location = paths[0] if len(paths) == 1 else folders.rsplit("/", 1)[0]
     relation = f"{schema}.{name}"
     wh.spark.sql(f"DROP TABLE IF EXISTS {relation}")
-    wh.spark.sql(f"CREATE TABLE {relation} USING parquet LOCATION '{paths[0]}'")
+    wh.spark.sql(f"CREATE TABLE {relation} USING parquet LOCATION '{location}'")
     wh.spark.sql(f"ANALYZE TABLE {relation} COMPUTE STATISTICS")

@@ -202,19 +202,12 @@ def pivot_dynamic(
     df: DataFrame,
     by: Sequence[str],
     pivot_col: str,
-    max_values: int = 200,
 ) -> DataFrame:
     """Pivot counts on the values found in the data.
 
-    The distinct values are collected under a cap (a pivot is only useful
-    with a bounded number of columns); more values than the cap raise.
+    The distinct values name the columns, so they pass through the driver.
     """
-    found = [
-        r[0]
-        for r in column_values(df, pivot_col).limit(max_values + 1).collect()
-    ]
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {pivot_col}")
+    found = [r[0] for r in column_values(df, pivot_col).collect()]
     names = [str(v).lower().replace(" ", "_") for v in found]
     return pivot_counts(df, by, pivot_col, found, column_names=names)
 

@@ -87,9 +87,9 @@ def build_core_marts(spark: SparkSession, data_dir: str, as_of: dt.date = marts.
     )
     relation = wh.write(summary, "build_summary", "audit")
     result = wh.read(relation)
-    stats = result.agg(F.sum(F.when(F.col("tests_failed") > 0, 1).otherwise(0)).alias("f")).first()
+    stats = tests.agg(F.count_if(F.col("failures") > 0).alias("failed"), F.count_if(F.col("failures") == 0).alias("passed")).first()
     log_event(wh, run_id, "end", status="success", models_run=len(MODEL_ORDER),
-              models_failed=0, tests_failed=int(stats["f"] or 0))
+              models_failed=0, tests_failed=stats["failed"], tests_passed=stats["passed"])
     return result
 
 

@@ -66,7 +66,7 @@ def customer_order_metrics(stg_orders: DataFrame) -> DataFrame:
         "customer_id",
         "order_count",
         (F.col("_cents").cast("decimal(38,0)") / 100).cast("double").alias("total_amount"),
-        F.when(F.col("_n") > 0, (F.col("_cents").cast("decimal(38,0)") / F.col("_n") / 100)).cast("double").alias("avg_amount"),
+        F.when(F.col("_n") > 0, F.col("_cents").cast("double") / (F.col("_n") * 100)).alias("avg_amount"),
         "first_order_at",
         "last_order_at",
         days_between("first_order_at", "last_order_at").cast("int").alias("lifespan_days"),

@@ -115,7 +115,7 @@ def dim_customers(
     )
     value = F.coalesce(cents_sum_to_amount(F.col("_value_cents")), F.lit(0).cast("decimal(38,2)"))
     avg_value = F.when(
-        F.col("_value_n") > 0, F.col("_value_cents").cast("decimal(38,0)") / F.col("_value_n") / 100
+        F.col("_value_n") > 0, F.col("_value_cents").cast("double") / (F.col("_value_n") * 100)
     )
     d = as_date(as_of)
     last = F.col("last_order_at")
@@ -175,7 +175,7 @@ def dim_products(stg_products: DataFrame, stg_orders: DataFrame, statuses: DataF
     joined = stg_products.join(metrics, stg_products["product_id"] == metrics["_pid"], "left")
     revenue = F.coalesce(cents_sum_to_amount(F.col("_rev_cents")), F.lit(0).cast("decimal(38,2)"))
     avg_value = F.when(
-        F.col("_rev_n") > 0, F.col("_rev_cents").cast("decimal(38,0)") / F.col("_rev_n") / 100
+        F.col("_rev_n") > 0, F.col("_rev_cents").cast("double") / (F.col("_rev_n") * 100)
     )
     price = F.col("price_cents").cast("decimal(38,0)") / 100
     total_orders = F.coalesce("total_orders", F.lit(0)).cast("bigint")

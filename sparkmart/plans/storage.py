@@ -52,7 +52,6 @@ DIM_CUSTOMERS_DOCS = {
     "is_first_order_same_day": "First order placed on the sign-up date.",
 }
 RAW_TABLES = ["raw_customers", "raw_products", "raw_orders", "raw_order_lines", "raw_payments", "raw_events"]
-CLUSTER_FILES = 8
 ORDER_BUCKETS = 64
 RETENTION_AS_OF = dt.datetime(2025, 1, 6)
 RETENTION_DAYS = 90
@@ -63,8 +62,7 @@ def write_orders_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders stored range-partitioned by order date and sorted within files."""
     orders = Shop(spark, data_dir).stg_orders()
     wh = Warehouse.for_session(spark)
-    relation = M.write_clustered(wh, orders, "stg_orders_clustered", ["order_date"], ["order_date", "order_id"],
-                                 CLUSTER_FILES, "storage")
+    relation = M.write_clustered(wh, orders, "stg_orders_clustered", ["order_date"], ["order_date", "order_id"], "storage")
     return wh.read(relation).select("order_id", "order_date", "order_total")
 
 

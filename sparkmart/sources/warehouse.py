@@ -128,11 +128,17 @@ class Warehouse:
         """Write ``df`` as a catalog table and return its qualified name.
 
         ``mode='overwrite'`` replaces the table in full, ``'append'`` adds rows.
+        An existing table is replaced only once its new state is complete: the rows
+        go to ``<name>__staging`` first, then the names are swapped and the old state is
+        dropped. So ``df`` may read the old table, and a failure leaves it as it was.
         ``bucket_by=(n, cols)`` co-locates rows by key for shuffle-free joins;
         ``sort_by`` orders rows inside each bucket.
         """
-        relation = self.relation(name, custom_schema)
+        live = relation = self.relation(name, custom_schema)
         self.ensure_schema(relation.split(".")[0])
+        if mode == "overwrite" and self.exists(live):
+            relation = live + "__staging"
+            self.drop(relation)
         writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -144,7 +150,10 @@ class Warehouse:
         writer.saveAsTable(relation)
         if comment is not None or column_comments:
             self.comment(relation, comment, column_comments)
-        return relation
+        if relation != live:
+            self.swap(live, relation)
+            self.drop(relation)
+        return live
 
     def replace(
         self,
@@ -154,22 +163,8 @@ class Warehouse:
         *,
         partition_by: Sequence[str] | None = None,
     ) -> str:
-        """Replace a table with a state that may have been computed from it.
-
-        The new rows go to ``<name>__staging``. Only once that write has
-        succeeded are the names swapped, and only after the swap is the old
-        state (now under the staging name) dropped. A failure at any point
-        leaves a complete table under the live name.
-        """
-        relation = self.relation(name, custom_schema)
-        if not self.exists(relation):
-            return self.write(df, relation, partition_by=partition_by)
-        staging = relation + "__staging"
-        self.drop(staging)
-        self.write(df, staging, partition_by=partition_by)
-        self.swap(relation, staging)
-        self.drop(staging)
-        return relation
+        """Replace a table with a state that may have been computed from it."""
+        return self.write(df, name, custom_schema, partition_by=partition_by)
 
     def insert_overwrite(self, df: DataFrame, relation: str) -> None:
         """Replace only the partitions present in ``df``; others stay untouched.
