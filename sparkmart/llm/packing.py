@@ -29,7 +29,7 @@ from sparkmart.llm import bytetext
 CAPACITY = 2048
 SHORT = 96
 END_ID = 1
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # Letters and digits that can be tokenised apart from their neighbours.
@@ -159,7 +159,7 @@ def pack_batches(batches: Iterator[pa.RecordBatch], definition: str, worker: int
 
     for b in batches:
         names = b.column(0).to_pylist()
-        for first, _, data, offsets in bytetext.blocks(b.column(1), 1 << 21):
+        for first, _, data, offsets in bytetext.blocks(b.column(1), 1 << 19):
             ids, bounds = tokenizer.encode(data, offsets)
             for d in range(len(offsets) - 1):
                 own = ids[bounds[d]:bounds[d + 1]].tobytes() + END_ID.to_bytes(4, "little")
