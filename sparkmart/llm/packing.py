@@ -51,6 +51,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[int, bytes] = {}
@@ -147,7 +148,7 @@ class HarmonicBins:
 
 def pack_batches(batches: Iterator[pa.RecordBatch], definition: str, worker: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pieces of all documents of one partition. Open bins hold fewer than one piece per class size."""
-    tokenizer, bins, rows = tokenizer_for(definition), HarmonicBins(worker << 40), []
+    tokenizer, bins, rows = WordTokenizer(definition), HarmonicBins(worker << 40), []
 
     def record(closed):
         rows.extend((*piece[:5], sequence, offset) for piece, sequence, offset in closed)
@@ -182,24 +183,10 @@ def pack_batches(batches: Iterator[pa.RecordBatch], definition: str, worker: int
                 full, room = [], CAPACITY
     if full:
         record(bins.close(full))
-    # The worker process lives on; its memory is for the next task.
-    tokenizer.known.clear()
     if rows:
         yield batch()
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
-def tokenizer_for(definition: str) -> WordTokenizer:
-    """The worker process's tokenizer; loading it takes longer than a small task."""
-    key = hash(definition)
-    if key not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[key] = WordTokenizer(definition)
-    return _tokenizers[key]
-
-
 def pack(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per piece: ``doc_id``, ``start`` and ``length`` in its document, ``ids_crc32``, ``doc_tokens``,
     and where it lies: ``sequence_id``, ``offset``. The file is read on the driver and sent to the workers."""
