@@ -152,5 +152,6 @@ def language(text: Column, model: LanguageModel) -> Column:
         names, scores = classify_texts(texts, model)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["lang_pred", "score"])
 
-    # Texts without a letter reach the network as NULL and cost nothing.
-    return classify(F.when(text.rlike(r"\p{L}"), text))
+    # Texts without a letter reach the network as NULL and cost nothing. Spark would run a deterministic
+    # function twice, for a filter on its result and for the result itself.
+    return classify.asNondeterministic()(F.when(text.rlike(r"\p{L}"), text))
