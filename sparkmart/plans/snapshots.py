@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators import history as H
 from sparkmart.operators.relational import latest_per_key, point_in_time_join
+from sparkmart.operators.versions import apply_extract, history_of_extracts
 from sparkmart.plans.shop import Shop
 from sparkmart.sources.tables import Sources
 from sparkmart.sources.warehouse import Warehouse
@@ -69,6 +70,27 @@ def customer_snapshot_hard_deletes(spark: SparkSession, data_dir: str) -> DataFr
                   "crm_customers_snapshot_hard_deletes")
 
 
+def customer_snapshot_apply_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the newest CRM extract to the stored customer history.
+
+    The stored history covers the extracts before it. The result has every version and
+    what the newest extract did to it: ``opened``, ``closed`` or ``unchanged``.
+    """
+    wh = Warehouse.for_session(spark)
+    rows = extracts(spark, data_dir)
+    runs = Sources(spark, data_dir)("crm_customer_extracts").groupBy(RUN).agg(F.min(RUN_TIME).alias(RUN_TIME))
+    newest = runs.orderBy(F.col(RUN).desc_nulls_last()).first()
+    number = newest[RUN] if newest else None
+    earlier = F.col(RUN) < F.lit(number)
+    stored = wh.write(history_of_extracts(rows.where(earlier), runs.where(earlier), KEY, RUN, RUN_TIME, ATTRIBUTES),
+                      "crm_customers_history", "snapshots")
+    if newest:
+        extract = rows.where(F.col(RUN) == F.lit(number))
+        wh.replace(apply_extract(wh.read(stored), extract, KEY, number, newest[RUN_TIME], ATTRIBUTES), stored)
+    change = F.when(F.col("opened_by") == F.lit(number), "opened").when(F.col("closed_by") == F.lit(number), "closed").otherwise("unchanged")
+    return wh.read(stored).select("scd_id", KEY, "version_number", *ATTRIBUTES, "valid_from", "valid_to", change.alias("change"))
+
+
 def customer_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current CRM state per customer: the open version of the timestamp snapshot."""
     return H.current_versions(timestamp_history(spark, data_dir)).select(
