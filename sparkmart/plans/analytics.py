@@ -146,11 +146,9 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def customer_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed order's share of its customer's completed revenue."""
-    fct = Shop(spark, data_dir).fct_orders().where(
-        F.col("is_completed") & F.col("customer_id").isNotNull()
-    )
+    orders = completed_orders(Shop(spark, data_dir)).where(F.col("customer_id").isNotNull())
     with_total = with_group_total(
-        fct.select("order_id", "customer_id", "order_total", "order_total_cents"),
+        orders.select("order_id", "customer_id", "order_total", "order_total_cents"),
         ["customer_id"], "order_total_cents", "_total_cents",
     )
     total = _amount(F.col("_total_cents"))
