@@ -54,7 +54,9 @@ def snapshot_history(
     With ``hard_deletes`` a key missing from a run has its open version
     closed at that run's time, and on return opens a version from the later
     of its ``updated_at`` and its last ``valid_to``. Versions end where the
-    next one starts. ``scd_id`` is a hash of the key and ``valid_from``.
+    next one starts. Dates of a key never run backwards: one before the key's
+    latest date so far becomes that date, so versions never overlap. ``scd_id``
+    is a hash of the key and ``valid_from`` (see :func:`version_id`).
     """
     # One row per run (its earliest time), numbered in run order: bounded by the run count.
     runs = extracts.groupBy(run_col).agg(F.min(run_time_col).alias(run_time_col))
@@ -72,7 +74,6 @@ def snapshot_history(
     watched = list(check_cols or attributes)
     rows = rows.withColumn("_prev_ri", F.lag("_ri").over(w))
     rows = rows.withColumn("_next_ri", F.lead("_ri").over(w))
-    rows = rows.withColumn("_prev_missing_time", F.lag("_next_run_time").over(w))
     # A gap before this row means the key was absent from an extract in between.
     gap_before = F.lit(hard_deletes) & F.col("_prev_ri").isNotNull() & (F.col("_ri") > F.col("_prev_ri") + 1)
     rows = rows.withColumn("_reopen", gap_before)
@@ -96,40 +97,31 @@ def snapshot_history(
         start = F.col(run_time_col)
     else:
         raise ValueError(f"unknown snapshot strategy {strategy!r}")
-    # A returning key starts no earlier than the close of its last version.
-    start = F.when(F.col("_reopen"), F.greatest(start, F.col("_prev_missing_time"))).otherwise(start)
-    rows = rows.withColumn("_opens", opens)
+    started = F.when(opens, start)
+    missed_next = (F.col("_next_ri").isNull() | (F.col("_next_ri") > F.col("_ri") + 1)) & F.col("_next_run_time").isNotNull()
+    left = F.when(F.lit(hard_deletes) & missed_next, F.col("_next_run_time"))
+    rows = rows.select("*", opens.alias("_opens"), started.alias("_started"), left.alias("_left"))
+    before = F.max(F.greatest("_started", "_left")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_before", before)
+    closed_at = F.when(F.col("_left").isNotNull(), F.greatest("_started", "_before", "_left"))
+    rows = rows.withColumn("_segment_closed_at", F.max(closed_at).over(Window.partitionBy(key, "_segment")))
+    attributes = [*attributes, *([] if updated_at in attributes else [updated_at])]
     versions = rows.where("_opens").select(
-        key, *attributes, *([updated_at] if updated_at not in attributes else []),
-        "_ri", "_segment", "_next_ri", "_next_run_time",
-        start.alias("valid_from"),
-    )
-    # The end of a presence segment: the time of the first extract the key missed.
-    seg_end = rows.groupBy(key, "_segment").agg(
-        F.max_by(F.struct("_next_ri", "_ri", "_next_run_time"), F.col("_ri")).alias("_last")
-    )
-    closes_at = F.when(
-        F.lit(hard_deletes)
-        & (F.col("_last._next_ri").isNull() | (F.col("_last._next_ri") > F.col("_last._ri") + 1))
-        & F.col("_last._next_run_time").isNotNull(),
-        F.col("_last._next_run_time"),
-    )
-    ends = seg_end.select(key, "_segment", closes_at.alias("_segment_closed_at"))
+        key, *attributes, "_ri", "_segment", "_segment_closed_at", F.greatest("_started", "_before").alias("valid_from"))
     # Versions follow each other in run order; a version ends where the next one starts.
-    vw = Window.partitionBy(key, "_segment").orderBy("_ri")
-    versions = versions.join(ends, [key, "_segment"], "left")
-    versions = versions.withColumn(
-        "valid_to", F.coalesce(F.lead("valid_from").over(vw), F.col("_segment_closed_at"))
-    )
-    out_cols = [key, *attributes]
-    if updated_at not in attributes:
-        out_cols.append(updated_at)
-    return versions.select(
-        surrogate_key(key, "valid_from").alias("scd_id"),
-        *out_cols,
-        "valid_from",
-        "valid_to",
+    versions = versions.select(
+        "*",
+        F.coalesce(F.lead("valid_from").over(seg_w), F.col("_segment_closed_at")).alias("valid_to"),
+        (F.row_number().over(Window.partitionBy(key, "valid_from").orderBy("_ri")) - 1).alias("_same_start"),
     )
+    return versions.select(version_id(key, F.col("_same_start")).alias("scd_id"), key, *attributes, "valid_from", "valid_to")
+
+
+def version_id(key: str, same_start: Column) -> Column:
+    """Id of a version: a hash of its key and ``valid_from``, and of the number of
+    the key's earlier versions with the same ``valid_from`` if there are any."""
+    first = surrogate_key(key, "valid_from")
+    return F.when(same_start > 0, F.md5(F.concat_ws("|", first, same_start.cast("string")))).otherwise(first)
 
 
 def snapshot_run(
@@ -178,26 +170,27 @@ def snapshot_run(
             changed = changed | ~F.col("_s_" + c).eqNullSafe(F.col("_o_" + c))
         start = rt
     changed = F.coalesce(changed, F.lit(False))
+    # Dates of a key never run backwards.
+    start = F.greatest(start, F.col("_o_valid_from"))
     # Open versions: closed by a change, closed by absence (hard deletes), or kept.
     close_at = F.when(has_open & in_src & changed, start)
     if hard_deletes:
-        close_at = F.when(has_open & ~in_src, rt).otherwise(close_at)
+        close_at = F.when(has_open & ~in_src, F.greatest(rt, F.col("_o_valid_from"))).otherwise(close_at)
     kept_open = j.where(has_open).select(
         *[F.col("_o_" + c).alias(c) for c in open_v.columns if c != "valid_to"],
         close_at.alias("valid_to"),
     ).select(*history.columns)
     opened_new = j.where(in_src & (~has_open | changed))
     newcomers = opened_new.select(*[F.col("_s_" + c).alias(c) for c in cols], start.alias("valid_from"))
+    same_start = F.lit(0)
     if hard_deletes:
         last_close = closed.groupBy(key).agg(F.max("valid_to").alias("_last_close"))
-        newcomers = newcomers.join(last_close, key, "left").withColumn(
-            "valid_from",
-            F.when(F.col("_last_close").isNotNull(), F.greatest("valid_from", "_last_close")).otherwise(
-                F.col("valid_from")
-            ),
-        ).drop("_last_close")
+        newcomers = newcomers.join(last_close, key, "left").withColumn("valid_from", F.greatest("valid_from", "_last_close")).drop("_last_close")
+        starts = history.groupBy(key, "valid_from").agg(F.count("*").alias("_same_start"))
+        newcomers = newcomers.join(starts, [key, "valid_from"], "left")
+        same_start = F.coalesce("_same_start", F.lit(0))
     newcomers = newcomers.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn(
-        "scd_id", surrogate_key(key, "valid_from")
+        "scd_id", version_id(key, same_start)
     ).select(*history.columns)
     return closed.unionByName(kept_open).unionByName(newcomers)
 

@@ -13,7 +13,7 @@ against a run-by-run replay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -314,6 +314,41 @@ def backfill_insert_overwrite(runs: DataFrame, partition_col: str) -> DataFrame:
 
 
 # -- daily job -------------------------------------------------------------------------
+def rewrite_touched_partitions(
+    warehouse, relation: str, batch: DataFrame, keys: Sequence[str], partition_col: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame], matchable: Column | None = None,
+) -> None:
+    """Store ``combine(target, batch)``, rewriting only the partitions it can change.
+
+    Those hold a key of the batch (among the ``matchable`` rows, if given) or
+    receive a row of it; the files of all others stay as they are. A partition
+    whose every row moves elsewhere is dropped before the write, so that a run
+    repeated after a failure ends with the same table.
+    """
+    target = warehouse.read(relation)
+    batch_keys = batch.select(*keys).distinct()
+    candidates = (target if matchable is None else target.where(matchable)).select(*keys, partition_col)
+    holding = candidates.join(batch_keys, _key_match(candidates, batch_keys, keys), "left_semi")
+
+    def partitions(df: DataFrame) -> set:
+        return {r[0] for r in df.select(partition_col).distinct().collect()}
+
+    def within(values: set) -> DataFrame:
+        known = F.col(partition_col).isin([v for v in values if v is not None])
+        return target.where(known | F.col(partition_col).isNull() if None in values else known)
+
+    touched = partitions(holding.select(partition_col).union(batch.select(partition_col)))
+    if not touched:
+        return
+    emptied = touched - partitions(combine(within(touched), batch))
+    for value in emptied:
+        warehouse.drop_partition(relation, partition_col, value)
+    warehouse.refresh(relation)
+    target = warehouse.read(relation)
+    new = combine(within(touched - emptied), batch)
+    warehouse.insert_overwrite(new.hint("rebalance", F.col(partition_col)), relation)
+
+
 def run_daily_load(
     warehouse,
     table: str,
@@ -334,7 +369,8 @@ def run_daily_load(
     or empty target (or ``full_refresh``) is a first run. With ``ts`` set, the
     batch is first narrowed by the strict newer-than-max filter. Rerunning
     the same batch changes nothing. For the merge strategies each key keeps
-    its greatest row by ``order_by`` (default ``ts``).
+    its greatest row by ``order_by`` (default ``ts``). With ``partition_col``
+    only the partitions that the batch touches are rewritten.
     """
     relation = warehouse.relation(table)
     target = None if full_refresh or not warehouse.exists(relation) else warehouse.read(relation)
@@ -342,22 +378,24 @@ def run_daily_load(
         batch = incremental_filter(batch, target, ts)
     if strategy in ("merge", "merge_update_columns", "merge_predicate") and ts is not None:
         batch = one_row_per_key(batch, keys, list(order_by or [ts]))
+    combine = {
+        "merge": lambda old, new: merge(old, new, keys),
+        "merge_update_columns": lambda old, new: merge_update_columns(old, new, keys, update_columns),
+        "merge_predicate": lambda old, new: merge_with_predicate(old, new, keys, eligible),
+        "delete_insert": lambda old, new: delete_insert(old, new, keys),
+    }
+    partition_by = [partition_col] if partition_col else None
+    if strategy not in (*combine, "append", "insert_overwrite"):
+        raise ValueError(f"unknown strategy {strategy!r}")
     if target is None:
-        new = batch
-    elif strategy == "append":
-        return warehouse.write(batch.select(*target.columns), relation, mode="append", partition_by=[partition_col] if partition_col else None)
-    elif strategy == "merge":
-        new = merge(target, batch, keys)
-    elif strategy == "merge_update_columns":
-        new = merge_update_columns(target, batch, keys, update_columns)
-    elif strategy == "merge_predicate":
-        new = merge_with_predicate(target, batch, keys, eligible)
-    elif strategy == "delete_insert":
-        new = delete_insert(target, batch, keys)
-    elif strategy == "insert_overwrite":
+        return warehouse.replace(batch, relation, partition_by=partition_by)
+    if strategy == "append":
+        return warehouse.write(batch.select(*target.columns), relation, mode="append", partition_by=partition_by)
+    if strategy == "insert_overwrite":
         warehouse.insert_overwrite(batch, relation)
-        return relation
+    elif partition_col:
+        rewrite_touched_partitions(warehouse, relation, batch, keys, partition_col, combine[strategy],
+                                   eligible if strategy == "merge_predicate" else None)
     else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-    partition_by = [partition_col] if partition_col else None
-    return warehouse.replace(new, relation, partition_by=partition_by)
+        warehouse.replace(combine[strategy](target, batch), relation)
+    return relation

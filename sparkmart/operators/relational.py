@@ -20,31 +20,27 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick) -> DataFrame:
+    # Each row crosses the shuffle once: the columns that decide come first, the others settle ties.
+    fields = list(dict.fromkeys([*order_by, *[c for c in df.columns if c not in keys]]))
+    picked = df.groupBy(*keys).agg(pick(F.struct(*fields)).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values.
 
     Ties on ``order_by`` are broken by the row's own values, so the choice is
-    deterministic. Runs as a ``max_by`` aggregate, combined map-side, so a
-    key with millions of versions never lands whole in one task.
+    deterministic. Runs as an aggregate, combined map-side, so a key with
+    millions of versions never lands whole in one task. Select the columns you
+    need first: all columns of ``df`` are read and shuffled.
     """
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*[F.col(c) for c in order_by], row)
-    picked = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(
-        *df.columns
-    )
+    return _one_row_per_key(df, keys, order_by, F.max)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` values."""
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*[F.col(c) for c in order_by], row)
-    picked = df.groupBy(*keys).agg(F.min_by(row, rank).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(
-        *df.columns
-    )
+    return _one_row_per_key(df, keys, order_by, F.min)
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -49,14 +49,14 @@ def _amount(cents_sum):
     return (cents_sum.cast("decimal(38,0)") / 100).cast("double")
 
 
-def completed_orders(shop: Shop) -> DataFrame:
-    orders = marts.with_status_category(shop.stg_orders(), shop.statuses())
+def completed_orders(shop: Shop, *columns: str) -> DataFrame:
+    orders = marts.with_status_category(shop.stg_orders("status_code", *columns), shop.statuses())
     return orders.where(F.col("status_category") == marts.COMPLETED)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly completed revenue, completed orders and distinct buying customers."""
-    orders = completed_orders(Shop(spark, data_dir))
+    orders = completed_orders(Shop(spark, data_dir), "customer_id", "order_date", "order_total_cents")
     return orders.groupBy(month_start("order_date").alias("month")).agg(
         _amount(F.sum("order_total_cents")).alias("revenue"),
         F.count(F.lit(1)).alias("completed_orders"),
@@ -68,7 +68,7 @@ def daily_revenue_with_spine(
     spark: SparkSession, data_dir: str, start: dt.date = SPINE_START, end: dt.date = SPINE_END
 ) -> DataFrame:
     """Completed revenue per day over a gap-free calendar, zero on days without sales."""
-    orders = completed_orders(Shop(spark, data_dir)).where(
+    orders = completed_orders(Shop(spark, data_dir), "order_date", "order_total_cents").where(
         (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
     )
     daily = orders.groupBy(F.col("order_date").alias("_d")).agg(
@@ -89,7 +89,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are first reduced to distinct (customer, month) pairs, so a
     customer with many orders weighs no more than one row per month.
     """
-    orders = Shop(spark, data_dir).stg_orders().where(F.col("customer_id").isNotNull())
+    orders = Shop(spark, data_dir).stg_orders("customer_id", "order_date").where(F.col("customer_id").isNotNull())
     active = orders.select("customer_id", month_start("order_date").alias("month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sized = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -111,7 +111,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer by payment category, one zero-filled column per category."""
     shop = Shop(spark, data_dir)
-    orders = shop.stg_orders().where(F.col("customer_id").isNotNull())
+    orders = shop.stg_orders("customer_id", "payment_method_code").where(F.col("customer_id").isNotNull())
     methods = checked_lookup(
         shop.payment_methods().select(F.col("payment_method_code").alias("_pm"), "payment_category")
     )
@@ -146,7 +146,8 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def customer_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed order's share of its customer's completed revenue."""
-    orders = completed_orders(Shop(spark, data_dir)).where(F.col("customer_id").isNotNull())
+    shop = Shop(spark, data_dir)
+    orders = completed_orders(shop, "order_id", "customer_id", "order_total", "order_total_cents").where(F.col("customer_id").isNotNull())
     with_total = with_group_total(
         orders.select("order_id", "customer_id", "order_total", "order_total_cents"),
         ["customer_id"], "order_total_cents", "_total_cents",

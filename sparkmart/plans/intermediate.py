@@ -76,19 +76,19 @@ def customer_order_metrics(stg_orders: DataFrame) -> DataFrame:
 def int_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders with customer, payments, hours to payment and a sign-up order flag."""
     shop = Shop(spark, data_dir)
-    return orders_enriched(shop.stg_orders(), shop.stg_customers(), shop.src("raw_payments"))
+    return orders_enriched(shop.stg_orders("order_id", "customer_id", "ordered_at", "order_total", "status_code"), shop.stg_customers(), shop.src("raw_payments"))
 
 
 def int_customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer metrics over all staged orders, whatever their status."""
-    return customer_order_metrics(Shop(spark, data_dir).stg_orders())
+    return customer_order_metrics(Shop(spark, data_dir).stg_orders("customer_id", "order_total_cents", "ordered_at"))
 
 
 def fct_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders, numbered within the full history, with revenue net of discount."""
     shop = Shop(spark, data_dir)
     fct = shop.fct_orders().where(F.col("status_category") == marts.COMPLETED)
-    discounts = shop.stg_orders().select(F.col("order_id").alias("_oid"), "discount_cents")
+    discounts = shop.stg_orders("order_id", "discount_cents").withColumnRenamed("order_id", "_oid")
     joined = fct.join(discounts, fct["order_id"] == discounts["_oid"], "left")
     discount = (F.coalesce(F.col("discount_cents"), F.lit(0)).cast("decimal(38,0)") / 100)
     net = F.when(
@@ -106,7 +106,7 @@ def fct_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_status(spark: SparkSession, data_dir: str, as_of: dt.date = marts.DEFAULT_AS_OF) -> DataFrame:
     """Value tier and activity status per customer from all-order metrics."""
     shop = Shop(spark, data_dir)
-    metrics = customer_order_metrics(shop.stg_orders()).withColumnRenamed("customer_id", "_mid")
+    metrics = customer_order_metrics(shop.stg_orders("customer_id", "order_total_cents", "ordered_at")).withColumnRenamed("customer_id", "_mid")
     customers = shop.stg_customers().select("customer_id", "full_name")
     joined = customers.join(metrics, customers["customer_id"] == metrics["_mid"], "left")
     days = F.datediff(as_date(as_of), F.to_date("last_order_at"))
@@ -166,4 +166,4 @@ def order_payment_summary(stg_orders: DataFrame, raw_payments: DataFrame) -> Dat
 def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment attempts, paid and refunded amounts and payment state per staged order."""
     shop = Shop(spark, data_dir)
-    return order_payment_summary(shop.stg_orders(), shop.src("raw_payments"))
+    return order_payment_summary(shop.stg_orders("order_id", "customer_id", "status_code", "order_total_cents", "discount_cents"), shop.src("raw_payments"))

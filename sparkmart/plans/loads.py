@@ -29,6 +29,8 @@ ORDER_COLUMNS = [
     "_loaded_at",
 ]
 LOADS_SCHEMA = "loads"
+# The loaded tables are partitioned by month, so that a day's load rewrites few files.
+MONTH = "_month"
 MERGE_WINDOW_DAYS = 30
 SCHEMA_DRIFT_CUTOFF = dt.datetime(2024, 10, 1)
 
@@ -38,6 +40,11 @@ def valid_events() -> F.Column:
     return F.col("event_timestamp").isNotNull() & (F.col("event_timestamp") <= F.col("_loaded_at"))
 
 
+def with_month(df: DataFrame, time: str) -> DataFrame:
+    """Add the month of ``time`` as text; rows without a time have their own."""
+    return df.withColumn(MONTH, F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none")))
+
+
 def _store(spark: SparkSession, df: DataFrame, name: str, partition_by=None, spread_by=()) -> DataFrame:
     wh = Warehouse.for_session(spark)
     if partition_by:
@@ -73,13 +80,13 @@ def _history_then_latest_day(
     earlier = runs.where(F.col(inc.RUN) < F.lit(latest)) if latest is not None else runs
     stored = _store(spark, backfill(earlier).select(*columns), name, partition_by, spread_by)
     if latest is None:
-        return stored
+        return stored.drop(MONTH)
     wh = Warehouse.for_session(spark)
     batch = runs.where(F.col(inc.RUN) == F.lit(latest)).select(*columns)
     relation = wh.relation(name, LOADS_SCHEMA)
     partition_col = partition_by[0] if partition_by else None
     inc.run_daily_load(wh, relation, batch, strategy, partition_col=partition_col, **options)
-    return wh.read(relation)
+    return wh.read(relation).drop(MONTH)
 
 
 def _event_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +95,14 @@ def _event_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily loads of events newer than the loaded maximum, merged on event_id."""
-    runs = _event_runs(spark, data_dir).where(valid_events())
+    runs = with_month(_event_runs(spark, data_dir).where(valid_events()), "event_timestamp")
 
     def backfill(r):
         accepted = inc.accept_newer_than_max(r, "event_timestamp")
         return inc.backfill_merge(accepted, ["event_id"], ["event_timestamp", "_loaded_at"])
 
-    return _history_then_latest_day(spark, runs, "events_merged", backfill, EVENT_COLUMNS, "merge",
+    return _history_then_latest_day(spark, runs, "events_merged", backfill, [*EVENT_COLUMNS, MONTH], "merge",
+                                    partition_by=[MONTH], spread_by=["event_id"],
                                     keys=["event_id"], ts="event_timestamp",
                                     order_by=["event_timestamp", "_loaded_at"])
 
@@ -110,7 +118,7 @@ def events_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Sources(spark, data_dir)("raw_orders").where(F.col("order_id").isNotNull())
-    return inc.with_run(orders, "_loaded_at")
+    return inc.with_run(with_month(orders, "ordered_at"), "_loaded_at")
 
 
 def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +127,8 @@ def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return inc.backfill_merge(inc.accept_newer_than_max(r, "updated_at"), ["order_id"], ["updated_at"])
 
     return _history_then_latest_day(spark, _order_runs(spark, data_dir), "orders_current", backfill,
-                                    ORDER_COLUMNS, "merge", keys=["order_id"], ts="updated_at")
+                                    [*ORDER_COLUMNS, MONTH], "merge", partition_by=[MONTH], spread_by=["order_id"],
+                                    keys=["order_id"], ts="updated_at")
 
 
 def orders_merge_update_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +140,8 @@ def orders_merge_update_columns(spark: SparkSession, data_dir: str) -> DataFrame
         return inc.backfill_merge_update_columns(accepted, ["order_id"], ["updated_at"], updated)
 
     return _history_then_latest_day(spark, _order_runs(spark, data_dir), "orders_status_tracked", backfill,
-                                    ORDER_COLUMNS, "merge_update_columns", keys=["order_id"], ts="updated_at",
+                                    [*ORDER_COLUMNS, MONTH], "merge_update_columns", partition_by=[MONTH], spread_by=["order_id"],
+                                    keys=["order_id"], ts="updated_at",
                                     update_columns=updated)
 
 
@@ -146,17 +156,18 @@ def orders_merge_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     latest = _latest_run(runs)
     window_start = F.date_sub(F.lit(latest), MERGE_WINDOW_DAYS).cast("timestamp_ntz") if latest else F.lit(None)
-    return _history_then_latest_day(spark, runs, "orders_recent_merge", backfill, ORDER_COLUMNS,
-                                    "merge_predicate", keys=["order_id"], ts="updated_at",
+    return _history_then_latest_day(spark, runs, "orders_recent_merge", backfill, [*ORDER_COLUMNS, MONTH],
+                                    "merge_predicate", partition_by=[MONTH], spread_by=["order_id"],
+                                    keys=["order_id"], ts="updated_at",
                                     eligible=F.col("updated_at") >= window_start)
 
 
 def orders_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delete+insert by order_id, without a newer-than filter."""
-    runs = inc.with_run(Sources(spark, data_dir)("raw_orders"), "_loaded_at")
+    runs = inc.with_run(with_month(Sources(spark, data_dir)("raw_orders"), "ordered_at"), "_loaded_at")
     return _history_then_latest_day(
         spark, runs, "orders_delete_insert", lambda r: inc.backfill_delete_insert(r, ["order_id"]),
-        ORDER_COLUMNS, "delete_insert", keys=["order_id"],
+        [*ORDER_COLUMNS, MONTH], "delete_insert", partition_by=[MONTH], spread_by=["order_id"], keys=["order_id"],
     )
 
 

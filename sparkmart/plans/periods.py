@@ -18,7 +18,7 @@ def amount(cents: Column) -> Column:
 
 
 def orders_with_completed_cents(shop: Shop) -> DataFrame:
-    orders = with_status_category(shop.stg_orders(), shop.statuses())
+    orders = with_status_category(shop.stg_orders("customer_id", "order_date", "status_code", "order_total_cents"), shop.statuses())
     return orders.select("customer_id", "order_date", F.when(F.col("status_category") == COMPLETED, F.col("order_total_cents")).alias("cents"))
 
 

@@ -24,7 +24,7 @@ CHECK_AS_OF = dt.datetime(2025, 1, 6)
 # -- singular checks -----------------------------------------------------------
 def no_orphan_orders(shop: Shop) -> DataFrame:
     """Staged orders whose customer is missing, including orders without a customer."""
-    return C.check_no_orphans(shop.stg_orders(), shop.stg_customers(), "customer_id").select(
+    return C.check_no_orphans(shop.stg_orders("order_id", "customer_id"), shop.stg_customers(), "customer_id").select(
         "order_id", "customer_id"
     )
 
@@ -32,19 +32,19 @@ def no_orphan_orders(shop: Shop) -> DataFrame:
 def order_totals_match_lines(shop: Shop) -> DataFrame:
     lines = drop_copies(shop.src("raw_order_lines"))
     return C.check_totals_match_lines(
-        shop.stg_orders(), lines, "order_id", "order_total_cents", "line_total_cents",
+        shop.stg_orders("order_id", "order_total_cents"), lines, "order_id", "order_total_cents", "line_total_cents",
         tolerance=1, lines_total_name="lines_total_cents",
     ).select("order_id", "order_total_cents", F.col("lines_total_cents").cast("bigint"))
 
 
 def discount_limit(shop: Shop, limit: float = 0.5) -> DataFrame:
-    return C.check_discount_limit(shop.stg_orders(), "discount_cents", "order_total_cents", limit).select(
+    return C.check_discount_limit(shop.stg_orders("order_id", "order_total_cents", "discount_cents"), "discount_cents", "order_total_cents", limit).select(
         "order_id", "order_total_cents", "discount_cents", "discount_ratio"
     )
 
 
 def ship_before_order(shop: Shop) -> DataFrame:
-    return C.check_date_order(shop.stg_orders(), "ordered_at", "shipped_at").select(
+    return C.check_date_order(shop.stg_orders("order_id", "ordered_at", "shipped_at"), "ordered_at", "shipped_at").select(
         "order_id", "ordered_at", "shipped_at"
     )
 
@@ -71,7 +71,7 @@ def email_per_country_unique(shop: Shop) -> DataFrame:
 
 
 def delivered_has_date(shop: Shop) -> DataFrame:
-    return C.check_conditional_not_null(shop.stg_orders(), "delivered_at", "status_code", "DLV").select(
+    return C.check_conditional_not_null(shop.stg_orders("order_id", "status_code", "delivered_at"), "delivered_at", "status_code", "DLV").select(
         "order_id", "status_code"
     )
 
@@ -80,7 +80,7 @@ def payment_within_tolerance(shop: Shop, tolerance_pct: float = 1.0) -> DataFram
     payments = drop_copies(shop.src("raw_payments"), ["payment_id"]).where(
         clean_label("payment_status") == "succeeded"
     )
-    orders = shop.stg_orders().select(
+    orders = shop.stg_orders("order_id", "order_total_cents", "discount_cents").select(
         F.col("order_id").alias("_oid"),
         (F.col("order_total_cents") - F.coalesce(F.col("discount_cents"), F.lit(0))).alias(
             "amount_due_cents"

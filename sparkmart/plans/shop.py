@@ -46,13 +46,15 @@ class Shop:
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.src("raw_products"))
 
-    def stg_orders(self, raw_orders: DataFrame | None = None) -> DataFrame:
-        return staging.stg_orders(raw_orders if raw_orders is not None else self.src("raw_orders"))
+    def stg_orders(self, *columns: str, raw_orders: DataFrame | None = None) -> DataFrame:
+        """Staged orders; naming the needed ``columns`` keeps the others out of the scan and the shuffle."""
+        return staging.stg_orders(raw_orders if raw_orders is not None else self.src("raw_orders"), columns)
 
     # marts
     def dim_customers(self) -> DataFrame:
         return marts.dim_customers(
-            self.stg_customers(), self.stg_orders(), self.statuses(), self.countries(), self.as_of
+            self.stg_customers(), self.stg_orders("order_id", "customer_id", "status_code", "order_total_cents", "ordered_at"),
+            self.statuses(), self.countries(), self.as_of
         )
 
     def dim_products(self) -> DataFrame:
@@ -60,7 +62,7 @@ class Shop:
 
     def fct_orders(self, raw_orders: DataFrame | None = None) -> DataFrame:
         return marts.fct_orders(
-            self.stg_orders(raw_orders),
+            self.stg_orders(raw_orders=raw_orders),
             self.stg_customers(),
             self.stg_products(),
             self.statuses(),

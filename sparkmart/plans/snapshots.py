@@ -17,7 +17,7 @@ from sparkmart.operators import history as H
 from sparkmart.operators.relational import latest_per_key, point_in_time_join
 from sparkmart.operators.versions import apply_extract, history_of_extracts
 from sparkmart.plans.shop import Shop
-from sparkmart.sources.tables import Sources
+from sparkmart.sources.tables import Sources, source_tag
 from sparkmart.sources.warehouse import Warehouse
 
 KEY = "customer_id"
@@ -25,6 +25,7 @@ RUN = "extract_id"
 RUN_TIME = "extracted_at"
 ATTRIBUTES = ["customer_name", "email", "city", "country_code", "loyalty_tier", "is_deleted", "updated_at"]
 WATCHED = ["customer_name", "email", "city", "country_code", "loyalty_tier", "is_deleted"]
+TIMESTAMP_SNAPSHOT = "crm_customers_snapshot"
 SNAPSHOT_COLUMNS = ["scd_id", KEY, *ATTRIBUTES, "valid_from", "valid_to"]
 DEFAULT_AS_OF = dt.datetime(2024, 11, 20)
 
@@ -40,34 +41,51 @@ def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(rows, [KEY, RUN], ["updated_at"])
 
 
-def timestamp_history(spark: SparkSession, data_dir: str, hard_deletes: bool = False) -> DataFrame:
-    return H.snapshot_history(
-        extracts(spark, data_dir), KEY, RUN, RUN_TIME, ATTRIBUTES, "timestamp", hard_deletes=hard_deletes
-    ).select(*SNAPSHOT_COLUMNS)
+def _newest_extract(spark: SparkSession, data_dir: str):
+    """Number and time of the newest extract, or None."""
+    runs = Sources(spark, data_dir)("crm_customer_extracts").where(F.col(RUN).isNotNull())
+    return runs.groupBy(RUN).agg(F.min(RUN_TIME).alias(RUN_TIME)).orderBy(F.col(RUN).desc()).first()
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _write_snapshot(spark: SparkSession, data_dir: str, name: str, strategy: str, **options) -> DataFrame:
+    """Store the history of all extracts but the newest, built in one pass, then apply
+    the newest to the stored table, as each weekly run does."""
     wh = Warehouse.for_session(spark)
-    return wh.read(wh.write(df, name, "snapshots"))
+    rows, newest = extracts(spark, data_dir), _newest_extract(spark, data_dir)
+    number = newest[RUN] if newest else None
+    earlier = rows.where(F.col(RUN) < F.lit(number))
+    built = H.snapshot_history(earlier, KEY, RUN, RUN_TIME, ATTRIBUTES, strategy, **options)
+    relation = wh.write(built.select(*SNAPSHOT_COLUMNS), f"{name}_{source_tag(data_dir)}", "snapshots")
+    if newest:
+        extract = rows.where(F.col(RUN) == F.lit(number))
+        wh.replace(H.snapshot_run(wh.read(relation), extract, KEY, newest[RUN_TIME], ATTRIBUTES, strategy, **options), relation)
+    wh.set_property(relation, "newest_extract", str(number))
+    return wh.read(relation)
 
 
 def customer_snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history with the timestamp strategy; absent customers stay open."""
-    return _store(spark, timestamp_history(spark, data_dir), "crm_customers_snapshot")
+    return _write_snapshot(spark, data_dir, TIMESTAMP_SNAPSHOT, "timestamp")
 
 
 def customer_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history with the check strategy over the watched CRM columns."""
-    hist = H.snapshot_history(
-        extracts(spark, data_dir), KEY, RUN, RUN_TIME, ATTRIBUTES, "check", check_cols=WATCHED
-    ).select(*SNAPSHOT_COLUMNS)
-    return _store(spark, hist, "crm_customers_snapshot_check")
+    return _write_snapshot(spark, data_dir, "crm_customers_snapshot_check", "check", check_cols=WATCHED)
 
 
 def customer_snapshot_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamp history that closes customers missing from an extract and reopens returns."""
-    return _store(spark, timestamp_history(spark, data_dir, hard_deletes=True),
-                  "crm_customers_snapshot_hard_deletes")
+    return _write_snapshot(spark, data_dir, "crm_customers_snapshot_hard_deletes", "timestamp", hard_deletes=True)
+
+
+def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored timestamp snapshot; it is written first where it is missing or lacks the newest extract."""
+    wh = Warehouse.for_session(spark)
+    relation = wh.relation(f"{TIMESTAMP_SNAPSHOT}_{source_tag(data_dir)}", "snapshots")
+    newest = _newest_extract(spark, data_dir)
+    if wh.exists(relation) and wh.property(relation, "newest_extract") == str(newest[RUN] if newest else None):
+        return wh.read(relation)
+    return customer_snapshot_timestamp(spark, data_dir)
 
 
 def customer_snapshot_apply_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +111,14 @@ def customer_snapshot_apply_extract(spark: SparkSession, data_dir: str) -> DataF
 
 def customer_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current CRM state per customer: the open version of the timestamp snapshot."""
-    return H.current_versions(timestamp_history(spark, data_dir)).select(
+    return H.current_versions(stored_history(spark, data_dir)).select(
         KEY, *ATTRIBUTES, "valid_from"
     )
 
 
 def customer_state_as_of(spark: SparkSession, data_dir: str, t: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """CRM state of every customer at instant ``t`` (end-exclusive versions)."""
-    return H.state_as_of(timestamp_history(spark, data_dir), t).select(
+    return H.state_as_of(stored_history(spark, data_dir), t).select(
         KEY, *WATCHED, "valid_from", "valid_to"
     )
 
@@ -111,7 +129,7 @@ def customer_version_history(spark: SparkSession, data_dir: str, k: int | None =
     By default the customer with the most versions (ties: smallest id),
     chosen by an aggregate and a one-row top-k, never on the driver.
     """
-    hist = timestamp_history(spark, data_dir)
+    hist = stored_history(spark, data_dir)
     if k is None:
         pick = (
             hist.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
@@ -150,8 +168,8 @@ def customer_scd_type3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_point_in_time_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged order with the CRM customer version valid when it was placed."""
-    orders = Shop(spark, data_dir).stg_orders().select("order_id", KEY, "ordered_at", "order_total")
-    versions = timestamp_history(spark, data_dir).select(
+    orders = Shop(spark, data_dir).stg_orders("order_id", KEY, "ordered_at", "order_total")
+    versions = stored_history(spark, data_dir).select(
         KEY, "customer_name", "city", "loyalty_tier", "valid_from", "valid_to"
     )
     joined = point_in_time_join(orders, versions, KEY, "ordered_at")

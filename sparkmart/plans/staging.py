@@ -7,6 +7,8 @@ or written as a table of its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,34 +69,38 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
+# Staged order columns that are computed, and the raw column each one comes from.
+ORDER_COLUMNS_FROM = {
+    "order_total": "order_total_cents", "order_date": "ordered_at", "is_shipped": "shipped_at", "is_delivered": "delivered_at",
+}
+
+
+def current_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The order feed reduced to one current row per order id.
 
     Rows without an order id or order time are dropped; the version with the
-    greatest ``updated_at`` wins, re-deliveries collapse.
+    greatest ``updated_at`` wins, re-deliveries collapse. With ``columns``
+    only these raw columns are read and shuffled, beside the deciding ones.
     """
     valid = raw_orders.where(F.col("order_id").isNotNull() & F.col("ordered_at").isNotNull())
+    if columns is not None:
+        valid = valid.select(*dict.fromkeys(["order_id", "updated_at", *columns]))
     return latest_per_key(valid, ["order_id"], ["updated_at"])
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    """Current orders with cleaned codes, amounts in units, order date and shipping flags."""
-    cur = current_orders(raw_orders)
-    return cur.select(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        clean_code("status_code").alias("status_code"),
-        clean_code("payment_method_code").alias("payment_method_code"),
-        "order_total_cents",
-        cents_to_amount("order_total_cents").alias("order_total"),
-        "discount_cents",
-        "ordered_at",
-        to_date("ordered_at").alias("order_date"),
-        "shipped_at",
-        "delivered_at",
-        "updated_at",
-        F.col("shipped_at").isNotNull().alias("is_shipped"),
-        F.col("delivered_at").isNotNull().alias("is_delivered"),
-    )
+def stg_orders(raw_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current orders with cleaned codes, amounts in units, order date and shipping flags.
+
+    ``columns`` names the staged columns a caller needs (all by default).
+    """
+    computed = {
+        "status_code": clean_code("status_code"),
+        "payment_method_code": clean_code("payment_method_code"),
+        "order_total": cents_to_amount("order_total_cents"),
+        "order_date": to_date("ordered_at"),
+        "is_shipped": F.col("shipped_at").isNotNull(),
+        "is_delivered": F.col("delivered_at").isNotNull(),
+    }
+    wanted = list(columns or STG_ORDERS_SCHEMA.names)
+    current = current_orders(raw_orders, [ORDER_COLUMNS_FROM.get(c, c) for c in wanted])
+    return current.select(*[computed.get(c, F.col(c)).alias(c) for c in wanted])

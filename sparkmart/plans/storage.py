@@ -67,8 +67,13 @@ def write_orders_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_orders_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged orders stored in 64 buckets by customer id, sorted by customer id."""
-    orders = Shop(spark, data_dir).stg_orders()
+    """Staged orders stored in 64 buckets by customer id, sorted by customer id.
+
+    Rows are brought together by bucket first, so that a task writes few files; a
+    bucket is spread over four tasks, since one customer may hold much of it.
+    """
+    bucket, part = F.pmod(F.hash("customer_id"), F.lit(ORDER_BUCKETS)), F.pmod(F.hash("order_id"), F.lit(4))
+    orders = Shop(spark, data_dir).stg_orders().repartition(bucket, part)
     wh = Warehouse.for_session(spark)
     relation = wh.write(orders, "stg_orders_bucketed", "storage",
                         bucket_by=(ORDER_BUCKETS, ["customer_id"]), sort_by=["customer_id"])

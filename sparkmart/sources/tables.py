@@ -7,6 +7,8 @@ the upstream files fail loudly instead of silently changing the models.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared column types of the raw shop tables and the three reference tables.
@@ -95,3 +97,8 @@ class Sources:
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
+
+
+def source_tag(path: str) -> str:
+    """Short stable tag of a source location; tables and progress that belong to one source are named by it."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sparkmart.session import run_stamp
@@ -191,6 +192,11 @@ class Warehouse:
     def partition_columns(self, relation: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(relation) if c.isPartition]
 
+    def drop_partition(self, relation: str, column: str, value) -> None:
+        """Remove one partition with its files."""
+        literal = "null" if value is None else _sql_text(str(value))
+        self.spark.sql(f"ALTER TABLE {_quote(relation)} DROP IF EXISTS PARTITION (`{column}` = {literal})")
+
     def drop(self, relation: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {_quote(relation)}")
 
@@ -228,6 +234,14 @@ class Warehouse:
                 f"ALTER TABLE {_quote(relation)} ALTER COLUMN `{column}` COMMENT {_sql_text(text)}"
             )
 
+    def set_property(self, relation: str, name: str, value: str) -> None:
+        """Note a fact about a table in the catalog."""
+        self.spark.sql(f"ALTER TABLE {_quote(relation)} SET TBLPROPERTIES ({_sql_text(name)} = {_sql_text(value)})")
+
+    def property(self, relation: str, name: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(relation)}").where(F.col("key") == name).collect()
+        return rows[0]["value"] if rows else None
+
     @contextmanager
     def _session_conf(self, key: str, value: str, session: SparkSession | None = None):
         session = session or self.spark

@@ -97,7 +97,7 @@ def test_one_pass_equals_replay_on_crm_extracts(spark, strategy, hard):
 
 
 def test_snapshot_laws(spark):
-    hist = S.timestamp_history(spark, sf_dir("0.01"), hard_deletes=True)
+    hist = S.customer_snapshot_hard_deletes(spark, sf_dir("0.01"))
     assert hist.groupBy("customer_id").agg(F.count_if(F.col("valid_to").isNull()).alias("o")).where("o > 1").count() == 0
     a, b = hist.alias("a"), hist.alias("b")
     overlap = a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.scd_id") != F.col("b.scd_id"))

@@ -7,6 +7,7 @@ import io
 import pytest
 
 from conftest import sf_dir
+from sparkmart.operators import history
 from sparkmart.operators import incremental as inc
 from sparkmart.plans import analytics, loads, snapshots
 from sparkmart.plans.shop import Shop
@@ -31,7 +32,7 @@ BUILDERS = {
     "dim_customers": lambda spark, data: Shop(spark, data).dim_customers(),
     "dim_products": lambda spark, data: Shop(spark, data).dim_products(),
     "events_backfill": events_backfill,
-    "snapshot": lambda spark, data: snapshots.timestamp_history(spark, data, hard_deletes=True),
+    "snapshot": lambda spark, data: history.snapshot_history(snapshots.extracts(spark, data), snapshots.KEY, snapshots.RUN, snapshots.RUN_TIME, snapshots.ATTRIBUTES, hard_deletes=True),
     "point_in_time": snapshots.orders_point_in_time_customer,
     "funnel": analytics.product_conversion_funnel,
     "cohorts": analytics.customer_cohort_retention,

@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
 from sparkmart.functions.json import flatten_json
-from sparkmart.operators import maintenance
+from sparkmart.operators import history, maintenance
 from sparkmart.operators.checks import Check, check_regex, run_suite
 from sparkmart.operators.incremental import DuplicateKeyError, merge, run_daily_load
 from sparkmart.operators.relational import pivot_dynamic
+from sparkmart.plans.analytics import customer_cohort_retention
 from sparkmart.plans.periods import calendar_with_sales, cohort_value
 from sparkmart.sources.warehouse import Warehouse
 
@@ -94,3 +96,49 @@ def test_cohort_value(spark):
     rows = [tuple(r) for r in cohort_value(orders).orderBy("months_since").collect()]
     january = dt.date(2024, 1, 1)
     assert rows == [(january, 0, 2, 2, 10.0, 10.0, 5.0), (january, 1, 2, 0, 0.0, 10.0, 5.0), (january, 2, 2, 1, 5.0, 15.0, 7.5)]
+
+
+@pytest.mark.parametrize("strategy", ["merge", "merge_update_columns", "merge_predicate", "delete_insert"])
+def test_a_load_rewrites_only_the_partitions_it_touches(spark, wh, strategy):
+    def rows(*values):
+        return spark.createDataFrame([(k, v, dt.datetime(2024, 1, d), m) for k, v, d, m in values], "k int, v string, at timestamp_ntz, m string")
+
+    table = f"repairs.parts_{strategy}"
+    options = {"keys": ["k"], "partition_col": "m", "update_columns": ["v", "at"], "eligible": F.col("at") >= F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")}
+    first = rows((1, "a", 1, "01"), (2, "a", 2, "02"), (3, "a", 3, "03"), (4, "a", 4, "03"))
+    run_daily_load(wh, table, first, strategy, **options)
+    untouched = {f for f in wh.read(table).inputFiles() if "m=01" in f}
+    # Key 2 leaves its partition empty unless only the other columns are updated; 5 is new.
+    run_daily_load(wh, table, rows((2, "b", 9, "04"), (3, "b", 9, "03"), (5, "b", 9, "05")), strategy, **options)
+    moved = "02" if strategy == "merge_update_columns" else "04"
+    assert {(r.k, r.v, r.m) for r in wh.read(table).collect()} == {(1, "a", "01"), (2, "b", moved), (3, "b", "03"), (4, "a", "03"), (5, "b", "05")}
+    assert untouched and untouched <= set(wh.read(table).inputFiles())
+
+
+def test_order_staging_reads_only_the_needed_columns(spark, capsys):
+    customer_cohort_retention(spark, sf_dir("0.001")).explain("formatted")
+    schemas = {line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")}
+    assert schemas == {"ReadSchema: struct<order_id:bigint,customer_id:bigint,ordered_at:timestamp_ntz,updated_at:timestamp_ntz>"}
+
+
+def test_text_properties_take_text_only(spark):
+    rows = spark.createDataFrame([(t,) for t in ('{"a": {"b": "12"}}', '{"a": {"b": 12}}', '{"a": {"b": {"c": "x"}}}', '{"a": {"b": null}}', '{"a": 1, "a": {"b": "last"}}', '{"a": {}}')], "j string")
+    assert [r[0] for r in rows.select(flatten_json("j", {"b": ("a.b", "string")})["b"]).collect()] == ["12", None, None, None, "last", None]
+
+
+def test_a_change_dated_before_the_return_of_a_customer_never_overlaps(spark):
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    # Missing from the second extract, back unchanged in the third, and in the fourth a change dated before the return.
+    extracts = spark.createDataFrame([(1, day(7), 1, "paris", day(1)), (1, day(7), 2, "rome", day(1)), (2, day(14), 2, "rome", day(1)), (3, day(21), 1, "paris", day(1)),
+                                      (4, day(28), 1, "lyon", day(10))], "run int, run_time timestamp_ntz, id int, city string, updated_at timestamp_ntz")
+    expected = [("paris", day(1), day(14)), ("paris", day(14), day(14)), ("lyon", day(14), None)]
+    whole = history.snapshot_history(extracts, "id", "run", "run_time", ["city", "updated_at"], hard_deletes=True)
+    stepwise = None
+    for run in range(1, 5):
+        stepwise = history.snapshot_run(stepwise, extracts.where(F.col("run") == run), "id", day(7 * run), ["city", "updated_at"], hard_deletes=True)
+    for result in (whole, stepwise):
+        versions = result.where("id = 1").orderBy("updated_at", "valid_from").collect()
+        assert sorted([(r.city, r.valid_from, r.valid_to) for r in versions], key=str) == sorted(expected, key=str)
+        assert len({r.scd_id for r in versions}) == 3
