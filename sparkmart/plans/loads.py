@@ -32,6 +32,7 @@ LOADS_SCHEMA = "loads"
 # The loaded tables are partitioned by month, so that a day's load rewrites few files.
 MONTH = "_month"
 MERGE_WINDOW_DAYS = 30
+DAILY_RUN_DATE = dt.date(2024, 12, 31)
 SCHEMA_DRIFT_CUTOFF = dt.datetime(2024, 10, 1)
 
 
@@ -131,6 +132,39 @@ def orders_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                     keys=["order_id"], ts="updated_at")
 
 
+def orders_daily_run(spark: SparkSession, data_dir: str, run_date: dt.date = DAILY_RUN_DATE) -> DataFrame:
+    """Apply one day's load to the stored orders, twice, and compare the table with a backfill.
+
+    The stored table holds the loads before ``run_date``; later ones have not arrived.
+    Returns the table with what the day did to each order: ``inserted``, ``updated`` or
+    ``unchanged``. Raises if the table differs from the backfill up to ``run_date``.
+    """
+    wh = Warehouse.for_session(spark)
+    runs = _order_runs(spark, data_dir)
+    day = F.lit(run_date)
+
+    def backfill(r):
+        return inc.backfill_merge(inc.accept_newer_than_max(r, "updated_at"), ["order_id"], ["updated_at"])
+
+    columns = [*ORDER_COLUMNS, MONTH]
+    relation = write_partitioned(wh, backfill(runs.where(F.col(inc.RUN) < day)).select(*columns), "orders_daily", [MONTH], LOADS_SCHEMA, spread_by=["order_id"])
+    batch = runs.where(F.col(inc.RUN) == day).select(*columns)
+    known = wh.read(relation).select("order_id").join(batch.select("order_id").distinct(), "order_id", "left_semi")
+    known = wh.read(wh.write(known.select(F.col("order_id").alias("known_id")), "orders_daily_known", LOADS_SCHEMA))
+    for _ in range(2):
+        inc.run_daily_load(wh, relation, batch, "merge", keys=["order_id"], ts="updated_at", partition_col=MONTH)
+
+    stored = wh.read(relation)
+    version = ["order_id", "updated_at"]
+    expected = backfill(runs.where(F.col(inc.RUN) <= day)).select(*version)
+    found = stored.select(*version)
+    if found.exceptAll(expected).unionAll(expected.exceptAll(found)).take(1):
+        raise ValueError(f"the stored orders differ from the backfill up to {run_date}")
+    loaded_today = F.to_date("_loaded_at") == day
+    change = F.when(loaded_today & F.col("known_id").isNull(), "inserted").when(loaded_today, "updated").otherwise("unchanged")
+    return stored.join(known, F.col("order_id") == F.col("known_id"), "left").select(*ORDER_COLUMNS, change.alias("change"))
+
+
 def orders_merge_update_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order merge that updates only status and update time on a match."""
     updated = ["status_code", "updated_at"]

@@ -84,3 +84,18 @@ def test_daily_insert_overwrite_partitioned(spark, wh, feed):
             inc.run_daily_load(wh, "t.io", batch, "insert_overwrite", partition_col="d")
     want = inc.backfill_insert_overwrite(inc.with_run(dated, "_loaded_at"), "d")
     assert rows(wh.read("t.io")) == rows(want)
+
+
+def test_one_day_applied_to_the_stored_orders(spark):
+    from conftest import sf_dir
+    from sparkmart.plans import loads
+
+    whole = {r.order_id: r.updated_at for r in loads.orders_daily_run(spark, sf_dir("0.001"), dt.date(2024, 6, 14)).collect()}
+    result = loads.orders_daily_run(spark, sf_dir("0.001"), dt.date(2024, 6, 15)).collect()
+    assert len({r.order_id for r in result}) == len(result)
+    changes = {"inserted": set(), "updated": set(), "unchanged": set()}
+    for r in result:
+        changes[r.change].add(r.order_id)
+    assert changes["inserted"] == {r.order_id for r in result} - whole.keys()
+    assert changes["updated"] == {r.order_id for r in result if r.order_id in whole and r.updated_at > whole[r.order_id]}
+    assert changes["inserted"] and changes["updated"]
