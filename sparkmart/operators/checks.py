@@ -40,10 +40,14 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def check_accepted_values(df: DataFrame, column: str | Column, values: Sequence) -> DataFrame:
-    """Non-NULL values outside ``values``."""
+def not_accepted(column: str | Column, values: Sequence) -> Column:
+    """A value outside ``values``; NULL passes."""
     c = F.col(column) if isinstance(column, str) else column
-    return df.where(c.isNotNull() & ~c.isin(list(values)))
+    return c.isNotNull() & ~c.isin(list(values))
+
+
+def check_accepted_values(df: DataFrame, column: str | Column, values: Sequence) -> DataFrame:
+    return df.where(not_accepted(column, values))
 
 
 def check_relationships(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -180,17 +184,27 @@ def check_totals_match_lines(
     return joined.where(total.isNull() | (F.abs(total - F.col(lines_total_name)) > tolerance))
 
 
+def discount_ratio(discount: str, subtotal: str) -> Column:
+    return F.col(discount).cast("double") / F.when(F.col(subtotal) != 0, F.col(subtotal)).cast("double")
+
+
+def over_discounted(discount: str, subtotal: str, limit: float = 0.5) -> Column:
+    """A positive discount above ``limit`` of a positive subtotal."""
+    return (F.col(discount) > 0) & (F.col(subtotal) > 0) & (discount_ratio(discount, subtotal) > limit)
+
+
 def check_discount_limit(df: DataFrame, discount: str, subtotal: str, limit: float = 0.5) -> DataFrame:
-    """Positive discounts above ``limit`` of a positive subtotal, with ``discount_ratio``."""
-    ratio = F.col(discount).cast("double") / F.col(subtotal).cast("double")
-    return df.where(
-        (F.col(discount) > 0) & (F.col(subtotal) > 0) & (ratio > limit)
-    ).withColumn("discount_ratio", ratio)
+    """Rows that are :func:`over_discounted`, with ``discount_ratio``."""
+    return df.where(over_discounted(discount, subtotal, limit)).withColumn("discount_ratio", discount_ratio(discount, subtotal))
+
+
+def out_of_order(earlier: str, later: str) -> Column:
+    """``later`` comes before ``earlier`` (both set)."""
+    return F.col(later) < F.col(earlier)
 
 
 def check_date_order(df: DataFrame, earlier: str, later: str) -> DataFrame:
-    """Rows where ``later`` comes before ``earlier`` (both set)."""
-    return df.where(F.col(later) < F.col(earlier))
+    return df.where(out_of_order(earlier, later))
 
 
 def check_ledger_balance(
@@ -220,7 +234,8 @@ class Check:
     ``violations`` is the check's lazy DataFrame. ``warn_if`` and ``error_if``
     are ``(operator, threshold)`` pairs on the failure count, e.g. ``(">", 0)``;
     None disables that level. ``store_as`` names the table that keeps the
-    failing rows.
+    failing rows. Where single rows fail, ``rows`` and the condition ``fails``
+    let a suite count all checks of the same rows in one scan.
     """
 
     name: str
@@ -230,6 +245,8 @@ class Check:
     error_if: tuple[str, float] | None = (">", 0)
     store_as: str | None = None
     model: str | None = None
+    rows: DataFrame | None = None
+    fails: Column | None = None
 
 
 _OPS = {">": "__gt__", ">=": "__ge__", "=": "__eq__", "==": "__eq__", "!=": "__ne__", "<": "__lt__", "<=": "__le__"}
@@ -242,23 +259,31 @@ def _holds(n: Column, rule: tuple[str, float] | None) -> Column:
     return getattr(n, _OPS[op])(F.lit(threshold))
 
 
+def _labels(c: Check) -> list[Column]:
+    return [F.lit(c.name).alias("check_name"), F.lit(c.model).cast("string").alias("model_name"), F.lit(c.severity).alias("severity")]
+
+
+def row_check(name: str, rows: DataFrame, fails: Column, **settings) -> Check:
+    """A check of single rows, failing where ``fails`` is true. Checks of the same ``rows`` are counted in one scan."""
+    return Check(name, rows.where(fails), rows=rows, fails=fails, **settings)
+
+
 def suite_counts(checks: Sequence[Check]) -> DataFrame:
     """Failure count and status per check, evaluated as one union in one job.
 
     status: ``error`` if the severity is error and ``error_if`` holds, else
     ``warn`` if ``warn_if`` holds, else ``pass``.
     """
-    parts = []
+    parts, row_checks = [], {}
     for c in checks:
-        n = F.count(F.lit(1))
-        parts.append(
-            c.violations.agg(n.alias("failures")).select(
-                F.lit(c.name).alias("check_name"),
-                F.lit(c.model).cast("string").alias("model_name"),
-                F.lit(c.severity).alias("severity"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
+        if c.rows is None:
+            parts.append(c.violations.agg(F.count("*").alias("failures")).select(*_labels(c), "failures"))
+        else:
+            row_checks.setdefault(id(c.rows), []).append(c)
+    for same_rows in row_checks.values():
+        counts = same_rows[0].rows.agg(*[F.count_if(c.fails).alias(f"n{i}") for i, c in enumerate(same_rows)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(*_labels(c), F.col(f"n{i}").alias("failures")) for i, c in enumerate(same_rows)]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,9 +22,10 @@ CHECK_AS_OF = dt.datetime(2025, 1, 6)
 
 
 # -- singular checks -----------------------------------------------------------
-def no_orphan_orders(shop: Shop) -> DataFrame:
+def no_orphan_orders(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     """Staged orders whose customer is missing, including orders without a customer."""
-    return C.check_no_orphans(shop.stg_orders("order_id", "customer_id"), shop.stg_customers(), "customer_id").select(
+    orders = orders if orders is not None else shop.stg_orders("order_id", "customer_id")
+    return C.check_no_orphans(orders, shop.stg_customers(), "customer_id").select(
         "order_id", "customer_id"
     )
 
@@ -213,10 +214,14 @@ def check_column_profile(spark, data_dir): return column_profile(Shop(spark, dat
 # -- suites ----------------------------------------------------------------------
 def shop_check_suite(shop: Shop) -> list[C.Check]:
     """The nightly suite: severity and thresholds per check."""
+    # Staged once for all checks of orders.
+    orders = shop.stg_orders("order_id", "customer_id", "ordered_at", "shipped_at", "order_total_cents", "discount_cents")
     return [
-        C.Check("check_no_orphan_orders", no_orphan_orders(shop), "error", (">", 0), (">", 1000)),
-        C.Check("check_ship_before_order", ship_before_order(shop), "warn", (">", 0), None),
-        C.Check("check_discount_limit", discount_limit(shop), "warn", (">", 10), None),
+        C.Check("check_no_orphan_orders", no_orphan_orders(shop, orders), "error", (">", 0), (">", 1000)),
+        C.Check("check_ship_before_order", ship_before_order(shop), "warn", (">", 0), None,
+                rows=orders, fails=C.out_of_order("ordered_at", "shipped_at")),
+        C.Check("check_discount_limit", discount_limit(shop), "warn", (">", 10), None,
+                rows=orders, fails=C.over_discounted("discount_cents", "order_total_cents")),
         C.Check("check_valid_email", valid_email(shop), "error", (">", 0), (">", 100)),
         C.Check("check_line_quantity_range", line_quantity_range(shop), "error", (">", 0), (">", 0)),
         C.Check("check_events_not_in_future", events_not_in_future(shop), "warn", (">", 0), None),
@@ -245,15 +250,15 @@ def source_tests(shop: Shop) -> list[C.Check]:
     warn = dict(severity="warn", warn_if=(">", 0), error_if=None)
     return [
         C.Check("customers_id_unique", _unique_failures(cu, "customer_id"), **warn),
-        C.Check("customers_id_not_null", C.check_not_null(cu, "customer_id"), **warn),
+        C.row_check("customers_id_not_null", cu, F.col("customer_id").isNull(), **warn),
         C.Check("customers_email_unique", _unique_failures(cu, "email"), **warn),
-        C.Check("customers_email_not_null", C.check_not_null(cu, "email"), **warn),
+        C.row_check("customers_email_not_null", cu, F.col("email").isNull(), **warn),
         C.Check("customers_country_exists",
                 C.check_relationships(cu, "country_code", countries, "country_code"), **warn),
         C.Check("products_id_unique", _unique_failures(pr, "product_id"), **warn),
-        C.Check("products_id_not_null", C.check_not_null(pr, "product_id"), **warn),
+        C.row_check("products_id_not_null", pr, F.col("product_id").isNull(), **warn),
         C.Check("orders_id_unique", _unique_failures(orr, "order_id"), **warn),
-        C.Check("orders_id_not_null", C.check_not_null(orr, "order_id"), **warn),
+        C.row_check("orders_id_not_null", orr, F.col("order_id").isNull(), **warn),
         C.Check("orders_customer_exists",
                 C.check_relationships(orr, "customer_id", cu, "customer_id"), **warn),
         C.Check("orders_product_exists",
@@ -280,25 +285,22 @@ def mart_tests(dim_customers: DataFrame, dim_products: DataFrame, fct_orders: Da
     return [
         C.Check("dim_customers_id_unique", C.check_unique(dim_customers, "customer_id"),
                 model="dim_customers", **warn),
-        C.Check("dim_customers_id_not_null", C.check_not_null(dim_customers, "customer_id"),
-                model="dim_customers", **warn),
-        C.Check("dim_customers_segment_accepted",
-                C.check_accepted_values(dim_customers, "customer_segment", segments),
-                model="dim_customers", **warn),
+        C.row_check("dim_customers_id_not_null", dim_customers, F.col("customer_id").isNull(),
+                    model="dim_customers", **warn),
+        C.row_check("dim_customers_segment_accepted", dim_customers, C.not_accepted("customer_segment", segments),
+                    model="dim_customers", **warn),
         C.Check("dim_products_id_unique", C.check_unique(dim_products, "product_id"),
                 model="dim_products", **warn),
         C.Check("fct_orders_id_unique", C.check_unique(fct_orders, "order_id"),
                 model="fct_orders", **warn),
-        C.Check("fct_orders_id_not_null", C.check_not_null(fct_orders, "order_id"),
-                model="fct_orders", **warn),
+        C.row_check("fct_orders_id_not_null", fct_orders, F.col("order_id").isNull(), model="fct_orders", **warn),
         C.Check("fct_orders_customer_exists",
                 C.check_relationships(fct_orders, "customer_id", dim_customers, "customer_id"),
                 model="fct_orders", **warn),
         C.Check("no_orphan_orders",
                 C.check_no_orphans(fct_orders, dim_customers, "customer_id"),
                 model="fct_orders", **warn),
-        C.Check("revenue_not_negative", C.check_positive_value(fct_orders, "net_revenue"),
-                model="fct_orders", **warn),
+        C.row_check("revenue_not_negative", fct_orders, F.col("net_revenue") < 0, model="fct_orders", **warn),
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from sparkmart.functions.json import flatten_json
 from sparkmart.operators import history, maintenance
-from sparkmart.operators.checks import Check, check_regex, run_suite
+from sparkmart.operators.checks import Check, check_regex, row_check, run_suite, suite_counts
 from sparkmart.operators.incremental import DuplicateKeyError, merge, run_daily_load
 from sparkmart.operators.relational import pivot_dynamic
 from sparkmart.plans.analytics import customer_cohort_retention
@@ -142,3 +142,11 @@ def test_a_change_dated_before_the_return_of_a_customer_never_overlaps(spark):
         versions = result.where("id = 1").orderBy("updated_at", "valid_from").collect()
         assert sorted([(r.city, r.valid_from, r.valid_to) for r in versions], key=str) == sorted(expected, key=str)
         assert len({r.scd_id for r in versions}) == 3
+
+
+def test_row_checks_of_one_table_share_a_scan(spark, capsys):
+    rows = spark.read.parquet(f"{sf_dir('0.001')}/raw_orders.parquet")
+    counts = suite_counts([row_check("no_total", rows, F.col("order_total_cents").isNull()), row_check("no_id", rows, F.col("order_id").isNull())])
+    counts.explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 1
+    assert {r.check_name: r.failures for r in counts.collect()} == {"no_total": rows.where("order_total_cents is null").count(), "no_id": rows.where("order_id is null").count()}
