@@ -7,6 +7,9 @@ shards) and deals the blocks of each old shard to the shards that the flow
 names. Rows never pass through the driver: it sees at most
 ``blocks_per_shard`` + 1 sums per capacity's worth of data.
 
+Shards that gain or lose rows are written anew, whole rows and all, into a folder
+of their own. The old files are left alone, so that readers are not disturbed.
+
 NULL and empty texts count as 16 bytes of overhead. Copies and rows that repeat
 an id are placed like any other row.
 """
@@ -14,16 +17,21 @@ an id are placed like any other row.
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmart.llm.tables import stored
+from sparkmart.session import checkpoint_dir
 
 ROW_OVERHEAD = 16
+# Files that share a shard at least, so that no task writes a whole one.
+FILES_PER_SHARD = 8
 
 
 def transfer_costs(old: int, new: int) -> np.ndarray:
@@ -116,22 +124,29 @@ def row_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD
 
 
+def text_crc(text: Column) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = 40, old_shards: int = 40, blocks_per_shard: int = 200,
-            text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Place every row in one of ``shards`` shards of near equal bytes.
+            text: str = "text", key: str = "doc_id", path: str | None = None) -> DataFrame:
+    """Bring every row into one of ``shards`` shards of near equal bytes and write the shards that change.
 
     ``old_shard`` is the number (0 to ``old_shards`` - 1) of the shard that holds the row now.
+    The changed shards go to ``path``, a new folder (by default one among the checkpoints); see ``rewrite_affected``.
     Returns ``doc_id``, ``size``, ``text_crc32``, ``old_shard``, ``shard`` and ``slot``, the row's
-    place in its shard, without gaps from 0.
+    place in its shard, without gaps from 0. Rows of written shards are read from their files.
     """
-    crc = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    rows = stored(docs.select(F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), crc.alias("text_crc32"), old_shard.cast("int").alias("old_shard")), "shard-rows")
+    path = path or f"{checkpoint_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
+    measured = [F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), text_crc(F.col(text)).alias("text_crc32"), old_shard.cast("int").alias("old_shard")]
+    rows = stored(docs.select(*measured), "shard-rows")
     held = {r["old_shard"]: r["bytes"] for r in rows.groupBy("old_shard").agg(F.sum("size").alias("bytes")).collect()}
     total = sum(held.values())
     # Blocks of like size: a large old shard is cut into more of them.
     cuts = [max(1, round(held.get(i, 0) * shards * blocks_per_shard / max(total, 1))) for i in range(old_shards)]
     cut = F.element_at(F.array(*[F.lit(c) for c in cuts]), F.col("old_shard") + 1)
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), cut.cast("long")).cast("int"))
+    block = F.pmod(F.xxhash64("doc_id", "text_crc32"), cut.cast("long")).cast("int")
+    blocked = rows.withColumn("block", block)
     sums = blocked.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("docs")).collect()
     blocks = [Block(r["old_shard"], r["block"], r["bytes"], r["docs"]) for r in sums]
     capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
@@ -141,24 +156,39 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 40, old_shards: in
         shard = placed[b.old, b.block]
         table.append((b.old, b.block, shard, filled[shard]))
         filled[shard] += b.rows
-    dealt = rows.sparkSession.createDataFrame(table, "old_shard int, block int, shard int, first_slot long")
-    # Rows are numbered within their small block; the block's first slot is known.
+    dealt = F.broadcast(rows.sparkSession.createDataFrame(table, "old_shard int, block int, shard int, first_slot long"))
+    carried = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *measured).withColumn("block", block).join(dealt, ["old_shard", "block"])
+    whole = carried.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ("old_shard", "shard")], "old_shard", "shard")
+    affected = rewrite_affected(whole, path, text, key)
+    written = written_rows(docs.sparkSession, path, whole.schema, text, key)
+    if {shard for _, _, shard, _ in table} <= set(affected):
+        return written
+    # Rows of the other shards are numbered within their small block; the block's first slot is known.
     within = F.row_number().over(Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32")) - 1
-    return blocked.withColumn("place", within).join(F.broadcast(dealt), ["old_shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
+    staying = blocked.join(dealt.where(~F.col("shard").isin(affected)), ["old_shard", "block"]).withColumn("place", within)
+    return written.unionByName(staying.select("doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first_slot") + F.col("place")).alias("slot")))
 
 
-def rewrite_affected(docs: DataFrame, placement: DataFrame, path: str, key: str = "doc_id") -> list[int]:
-    """Write the shards that gain or lose rows as ``shard=N`` folders under ``path``.
+def rewrite_affected(rows: DataFrame, path: str, text: str = "text", key: str = "doc_id") -> list[int]:
+    """Write the shards that gain or lose rows as ``shard=N`` folders under ``path``, which must be new.
 
-    Shards whose rows all stay are left as they are. Returns the shards written.
-    ``docs`` must not be read from the folders that are replaced, and ids must be unique.
+    ``rows`` are whole rows with their ``old_shard`` and ``shard``. Returns the affected shards: their
+    folders here take the place of the old ones, and one without a folder here has no rows any more.
+    All other shards stay valid where they are.
     """
-    moved = placement.where("shard != old_shard")
-    affected = sorted({r[0] for r in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect()})
-    chosen = placement.where(F.col("shard").isin(affected)).select(F.col("doc_id").alias("placed_id"), "shard")
-    rows = docs.join(chosen, docs[key] == F.col("placed_id")).drop("placed_id")
-    # Several tasks share a shard, so that none writes a whole one.
-    spread = rows.repartition("shard", F.pmod(F.xxhash64(F.col(key)), F.lit(8)))
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
+    moved = rows.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
+    affected = sorted(r[0] for r in moved.distinct().collect())
+    spread = rows.where(F.col("shard").isin(affected)).repartition("shard", F.pmod(F.xxhash64(key, text), F.lit(FILES_PER_SHARD)))
+    spread.sortWithinPartitions("shard", key, text).write.partitionBy("shard").parquet(path)
     return affected
+
+
+def written_rows(spark: SparkSession, path: str, schema: StructType, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of written shards, each with its ``slot``: the rows in earlier files of its shard and before it in its own."""
+    files = spark.read.schema(schema).parquet(path).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    counts = files.groupBy("shard", "file").agg(F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = stored(counts.select("file", F.coalesce(earlier, F.lit(0)).alias("first_slot")), "shard-files")
+    return files.join(F.broadcast(firsts), "file").select(
+        F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), text_crc(F.col(text)).alias("text_crc32"), "old_shard", "shard",
+        (F.col("first_slot") + F.col("place")).alias("slot"))

@@ -194,14 +194,30 @@ def test_resharding(spark, odd, empty):
 
 def test_only_affected_shards_are_rewritten(spark, tmp_path):
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 100, 0).when(F.col("id") < 300, 1).otherwise(2).alias("shard"))
-    path = str(tmp_path / "shards")
+    path, new = str(tmp_path / "shards"), str(tmp_path / "new")
     docs.write.partitionBy("shard").parquet(path)
     untouched = sorted(os.listdir(f"{path}/shard=2"))
-    placement = docs.select("doc_id", F.col("shard").alias("old_shard"), F.when(F.col("doc_id").between(100, 149), 0).otherwise(F.col("shard")).alias("shard"))
-    assert sharding.rewrite_affected(docs.drop("shard"), placement, path) == [0, 1]
-    assert sorted(os.listdir(f"{path}/shard=2")) == untouched
-    counts = {r.shard: r["count"] for r in spark.read.parquet(path).groupBy("shard").count().collect()}
-    assert counts == {0: 150, 1: 150, 2: 100}
+    rows = docs.withColumnRenamed("shard", "old_shard").withColumn("shard", F.when(F.col("doc_id").between(100, 149), 0).otherwise(F.col("old_shard")))
+    assert sharding.rewrite_affected(rows, new) == [0, 1]
+    assert sorted(os.listdir(f"{path}/shard=2")) == untouched and not os.path.exists(f"{new}/shard=2")
+    counts = {r.shard: r["count"] for r in spark.read.parquet(new).groupBy("shard").count().collect()}
+    assert counts | {2: spark.read.parquet(f"{path}/shard=2").count()} == {0: 150, 1: 150, 2: 100}
+
+
+def test_resharding_writes_every_row_once(spark, tmp_path):
+    """Half of the shards are emptied; ids are missing or repeated."""
+    rows = [(None if i % 10 == 0 else i // 2, f"text {i}", i % 8) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    path = str(tmp_path / "shards")
+    placed = sharding.reshard(docs, F.col("shard"), 4, 8, path=path).collect()
+    written = spark.read.parquet(path).collect()
+    assert sorted((r.text, r.doc_id, r.old_shard) for r in written) == sorted((t, i, s) for i, t, s in rows)
+    assert {r.shard for r in written} == {0, 1, 2, 3}
+    shard_of = {zlib.crc32(r.text.encode()): r.shard for r in written}
+    assert len(placed) == 800 and all(shard_of[r.text_crc32] == r.shard for r in placed)
+    # With one shard before and after, nothing moves and nothing is written.
+    still = sharding.reshard(docs, F.lit(0), 1, 1, path=str(tmp_path / "none")).collect()
+    assert sorted(r.slot for r in still) == list(range(800)) and spark.read.schema(docs.schema).parquet(str(tmp_path / "none")).count() == 0
 
 
 def test_mixture_meets_its_targets(spark, odd, empty):
