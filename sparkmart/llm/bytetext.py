@@ -114,3 +114,20 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` from each bound to the next."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def pieces(column: pa.Array, classes: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As `blocks`, with long documents cut between runs: first document, bytes, offsets from 0.
+
+    A document may come in several pieces, each about ``size`` bytes or one run long.
+    """
+    for first, end, data, offsets in blocks(column, size):
+        start = 0
+        while len(data) - start > 2 * size:
+            until = start + size
+            while until < len(data) and classes[data[until]] != SPACE:
+                step = np.flatnonzero(classes[data[until:until + size]] == SPACE)
+                until += int(step[0]) if len(step) else min(size, len(data) - until)
+            yield first, data[start:until], np.array([0, until - start])
+            start = until
+        yield first, data[start:], offsets if not start else np.array([0, len(data) - start])

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import (exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, packing, personal_data,
-                           quality_classifier, sharding)
+from sparkmart.llm import (exact_dedup, language_id, lexical_search, license_scan, line_quality, mixing, near_dedup, packing, personal_data,
+                           quality_classifier, sharding, spelling_variants)
 from sparkmart.llm.tables import split_of
 
 
@@ -77,3 +77,13 @@ def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word with the more frequent spelling that it is a variant of."""
+    return spelling_variants.spelling_variants(table(spark, data_dir, "documents"))
