@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm import (exact_dedup, language_id, lexical_search, license_scan, line_quality, mixing, near_dedup, packing, personal_data,
-                           quality_classifier, sharding, spelling_variants)
+                           quality_classifier, repeated_passages, sharding, spelling_variants)
 from sparkmart.llm.tables import split_of
 
 
@@ -84,6 +84,13 @@ def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word with the more frequent spelling that it is a variant of."""
     return spelling_variants.spelling_variants(table(spark, data_dir, "documents"))

@@ -105,13 +105,6 @@ def term_vectors(docs: DataFrame, vocabulary: np.ndarray, text: str, key: str) -
         work, f"doc_id {kind.simpleString()}, n long, terms array<int>, counts array<int>")
 
 
-def places_between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All positions from each start to its end."""
-    sizes = ends - starts
-    until = np.cumsum(sizes)
-    return np.arange(until[-1] if len(until) else 0) + np.repeat(starts - until + sizes, sizes)
-
-
 class TopLists:
     """Best documents of each query that one worker has seen."""
 
@@ -154,7 +147,7 @@ def search_batch(batch: pa.RecordBatch, block: QueryBlock, weights: np.ndarray,
 
     for first in range(0, len(longest_first), BUCKET):
         rows = longest_first[first:first + BUCKET]
-        entries = places_between(bounds[rows], bounds[rows + 1])
+        entries = bytetext.places_between(bounds[rows], bounds[rows + 1])
         order = np.argsort(terms[entries], kind="stable")
         row_of = np.repeat(np.arange(len(rows)), sizes[rows])[order]
         entries = entries[order]
@@ -166,14 +159,14 @@ def search_batch(batch: pa.RecordBatch, block: QueryBlock, weights: np.ndarray,
             if not focus:
                 continue
             looked_up = own[:focus]
-            at = places_between(postings[looked_up], postings[looked_up + 1])
+            at = bytetext.places_between(postings[looked_up], postings[looked_up + 1])
             share = np.repeat(weight[:focus], postings[looked_up + 1] - postings[looked_up]) * impacts[entries[at]]
             partial = np.bincount(row_of[at], share, len(rows))
             survivors = rows[(partial > 0) & (partial * (1 + 1e-9) + rest[focus] * lengths[rows] >= least)]
             if not len(survivors):
                 continue
             asked[own] = weight
-            places = places_between(bounds[survivors], bounds[survivors + 1])
+            places = bytetext.places_between(bounds[survivors], bounds[survivors + 1])
             scores = np.add.reduceat(asked[terms[places]] * impacts[places], np.cumsum(sizes[survivors]) - sizes[survivors])
             asked[own] = 0
             enough = scores >= least
