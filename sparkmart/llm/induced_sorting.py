@@ -208,13 +208,16 @@ def rising_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 def measured_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of the suffixes at ``a`` and ``b``, up to ``most``."""
+    """Length of the common prefix of the suffixes at ``a`` and ``b``; long ones are exact up to ``most``."""
+    padded = np.append(text, np.zeros(4)).astype("<u2")
+    fours = np.ndarray((len(text),), "<u8", padded.tobytes(), 0, (2,))
     out = np.zeros(len(a), np.uint8)
     equal = np.arange(len(a))
-    for k in range(min(most, LONGEST_PREFIX)):
-        equal = equal[np.maximum(a[equal], b[equal]) + k < len(text)]
-        equal = equal[text[a[equal] + k] == text[b[equal] + k]]
-        out[equal] += 1
+    for k in range(0, min(most, LONGEST_PREFIX - 4), 4):
+        differ = fours[a[equal] + k] ^ fours[b[equal] + k]
+        for characters in (1, 2, 3, 4):
+            out[equal] += (differ << np.uint64(64 - 16 * characters)) == 0
+        equal = equal[differ == 0]
     return out
 
 

@@ -32,25 +32,30 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from sparkmart.llm import bytetext, induced_sorting
-from sparkmart.llm.tables import stored
+from sparkmart.llm.tables import stored_lean as stored
 
 LENGTH = 50
 PART = 16
-SHARD_BYTES = 8 << 20
+SIDE = (LENGTH - PART + 1) // 2
+SHARD_BYTES = 2 << 20
 # No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
 ANCHORS = ArrayType(StructType().add("anchor", LongType()).add("start", IntegerType()).add("strings", IntegerType()))
 SPANS = ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType()))
 
 
+def part_hashes(data: np.ndarray) -> np.ndarray:
+    words = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), 0, (1,))
+    parts = len(data) - PART + 1
+    return bytetext.mixed(words[:parts] * np.uint64(bytetext.BASE) + bytetext.mixed(words[PART - 8:PART - 8 + parts]))
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring 50-byte strings with one anchor: document, anchor, first string's start in the document, strings."""
     count = len(data) - LENGTH + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 4
-    words = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), 0, (1,))
-    parts = len(data) - PART + 1
-    least = bytetext.mixed(words[:parts] * np.uint64(bytetext.BASE) + bytetext.mixed(words[PART - 8:PART - 8 + parts]))
+    least = part_hashes(data)
     width, window = 1, LENGTH - PART + 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -112,18 +117,51 @@ def repeated_strings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return np.sort(at[document > least[group]])
 
 
+def joined_bytes(passages: pa.Array) -> np.ndarray:
+    """Passages end to end, each followed by a byte that no text has."""
+    return np.frombuffer(BETWEEN.join([*passages.to_pylist(), b""]), np.uint8)
+
+
+def passage_sides(passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each passage's anchor with the 17 bytes before and after it (0: fewer), and whether the anchor occurs again."""
+    data, lengths = joined_bytes(passages), pc.binary_length(passages).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    hashes = part_hashes(data)
+    owner = np.repeat(np.arange(len(starts)), lengths + 1)[:len(hashes)]
+    inside = np.arange(len(hashes)) + PART <= (starts + lengths)[owner]
+    anchor = np.minimum.reduceat(np.where(inside, hashes, np.uint64(0xFFFFFFFFFFFFFFFF)), starts)
+    at = np.flatnonzero(inside & (hashes == anchor[owner]))
+    first = at[np.searchsorted(owner[at], np.arange(len(starts)))]
+    out = []
+    for begin in (first - SIDE, first + PART):
+        fits = (begin >= starts) & (begin + SIDE <= starts + lengths)
+        begin = np.where(fits, begin, 0)
+        out.append(np.where(fits, bytetext.mixed(hashes[begin] + bytetext.mixed(hashes[begin + SIDE - PART] + anchor)), np.uint64(0)))
+    return *out, np.bincount(owner[at], minlength=len(starts)) > 1
+
+
+def occurs_again(values: np.ndarray) -> np.ndarray:
+    _, where, count = np.unique(values, return_inverse=True, return_counts=True)
+    return (count[where] > 1) & (values > 0)
+
+
 def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the passages of one shard (``anchor``, ``digest``, ``passage``, ``first_doc``), the spans that a smaller document has."""
-    text, names, lengths = induced_sorting.Column(np.uint16), [], []
-    for b in batches:
-        joined = np.frombuffer(BETWEEN.join([*b.column(2).to_pylist(), b""]), np.uint8)
-        text.add(joined.astype(np.uint16) + 1)
-        lengths.append(pc.binary_length(b.column(2)).to_numpy())
-        names.append(b.select(["anchor", "digest", "first_doc"]))
-    if not names:
+    """Of the passages of one shard (``anchor``, ``digest``, ``passage``, ``first_doc``), the spans that a smaller document has.
+
+    Of the 34 bytes that a 50-byte string holds beside its anchor, at least 17 lie on one side. So
+    only passages that agree with another one in such a side are sorted.
+    """
+    batches = [b for b in batches if len(b)]
+    if not batches:
         return
+    before, after, several = (np.concatenate(x) for x in zip(*(passage_sides(b["passage"]) for b in batches)))
+    table = pa.Table.from_batches(batches).filter(pa.array(occurs_again(before) | occurs_again(after) | several))
+    text, lengths = induced_sorting.Column(np.uint16), pc.binary_length(table["passage"]).to_numpy().astype(np.int64)
+    for b in table.to_batches():
+        text.add(joined_bytes(b["passage"]).astype(np.uint16) + 1)
     text.add(np.zeros(1))
-    names, lengths = pa.Table.from_batches(names).combine_chunks(), np.concatenate(lengths).astype(np.int64)
+    names = table.drop_columns("passage").combine_chunks()
+    del batches, table
     starts = np.cumsum(lengths + 1) - lengths - 1
     documents = pc.rank(names["first_doc"], tiebreaker="dense").to_numpy().astype(np.int64)
     found = repeated_strings(text.array(), starts, lengths, documents)
@@ -162,7 +200,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``mark``, ``spans``: for each of ``texts`` (``doc_id``, ``mark``, ``text``) that repeats an earlier document."""
     found = texts.select("doc_id", "mark", F.explode(text_anchors("text")).alias("a")).select("doc_id", "mark", "a.*")
     shared = stored(found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor"), "shared-anchors")
-    places = found.join(shared, "anchor").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("places"))
+    places = stored(found.join(shared, "anchor").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("places")), "shared-places")
     cut = texts.dropDuplicates(["doc_id", "mark"]).join(places, ["doc_id", "mark"]).select(
         "doc_id", "mark", F.explode(F.arrays_zip("places", cut_out("text", "places").alias("passage"))).alias("p"))
     passages = stored(cut.select("doc_id", "mark", "p.places.*", "p.passage", F.xxhash64("p.passage").alias("digest")), "passages")

@@ -21,6 +21,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_lean(df: DataFrame, name: str) -> DataFrame:
+    """As `stored`, and the shuffle files behind ``df`` are removed at once instead of some time later."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
+
+
 def split_of(doc_id: Column, parts: int) -> Column:
     """Stable split number of a document, 0 to ``parts - 1``: crc32 of its id as text."""
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(parts)).cast("int")
