@@ -9,9 +9,10 @@ from sparkmart.functions.dates import seconds_between
 from sparkmart.functions.json import flatten_json
 from sparkmart.functions.text import clean_label
 from sparkmart.operators.projection import register_sql_macro
-from sparkmart.operators.relational import drop_copies
+from sparkmart.operators.relational import checked_lookup, drop_copies, latest_per_key
 from sparkmart.plans.loads import valid_events
 from sparkmart.plans.shop import Shop, dim_customers_job, fct_orders_job
+from sparkmart.plans.snapshots import customer_current_version
 from sparkmart.sources.warehouse import Warehouse
 
 UNKNOWN_REGION = "Unknown"
@@ -104,3 +105,31 @@ def publish_masked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     fct_orders_job(spark, data_dir)
     views = [publish_masked(wh, wh.relation(mart, "marts"), "published", MASKING_POLICIES) for mart in ("dim_customers", "fct_orders")]
     return wh.read(views[-1])
+
+
+def customer_profiles(customers: DataFrame, crm: DataFrame, orders: DataFrame, statuses: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per customer of the dimension with loyalty tier, latest order and web visits.
+
+    All sides are aggregated to a row per customer before they are joined.
+    """
+    latest = latest_per_key(orders.where(F.col("customer_id").isNotNull()), ["customer_id"], ["ordered_at", "order_id"])
+    last_orders = latest.join(checked_lookup(statuses.select("status_code", "status_name")), "status_code", "left").select(
+        "customer_id", F.col("order_id").alias("last_order_id"), F.col("ordered_at").alias("last_order_at"),
+        F.col("order_total").alias("last_order_total"), F.col("status_name").alias("last_order_status"))
+    visits = events.where(valid_events() & F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count_distinct("session_id").alias("sessions"), F.max("event_timestamp").alias("last_seen_at"))
+    profile = ["customer_id", "full_name", "email", "customer_segment", "engagement_status", "total_orders", "lifetime_value"]
+    joined = customers.select(*profile).join(crm.select("customer_id", "city", "loyalty_tier"), "customer_id", "left").join(
+        last_orders, "customer_id", "left").join(visits, "customer_id", "left")
+    return joined.select(
+        *profile[:3], "city", "loyalty_tier", *profile[3:],
+        "last_order_id", "last_order_at", "last_order_total", "last_order_status", F.coalesce("sessions", F.lit(0)).alias("sessions"), "last_seen_at")
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer application's table and return it."""
+    shop, wh = Shop(spark, data_dir), Warehouse.for_session(spark)
+    profiles = customer_profiles(
+        shop.dim_customers(), customer_current_version(spark, data_dir), shop.stg_orders("order_id", "customer_id", "status_code", "order_total", "ordered_at"),
+        shop.statuses(), shop.src("raw_events"))
+    return wh.read(wh.write(profiles, "customer_360", "marts"))

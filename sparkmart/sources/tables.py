@@ -53,6 +53,14 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "logged_at timestamp_ntz, status string, rows_affected bigint, models_run int, "
         "models_failed int, tests_passed int, tests_failed int"
     ),
+    "raw_order_line_changes": (
+        "order_id bigint, line_number int, product_id bigint, quantity bigint, "
+        "unit_price_cents bigint, is_removed boolean, updated_at timestamp_ntz, _loaded_at timestamp_ntz"
+    ),
+    "catalog_price_extracts": (
+        "product_id bigint, price_cents bigint, cost_cents bigint, price_updated_at timestamp_ntz, "
+        "extracted_at timestamp_ntz"
+    ),
     "country_codes": (
         "country_code string, country_name string, region string, currency_code string, "
         "language_code string"

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "raw_customers raw_products raw_orders raw_order_lines raw_payments raw_events "
     "crm_customer_extracts journal_entries run_log country_codes order_status_mapping "
-    "payment_methods"
+    "payment_methods raw_order_line_changes catalog_price_extracts"
 ).split()
 
 
