@@ -70,3 +70,30 @@ def compare_relations(a: DataFrame, b: DataFrame, keys: Sequence[str], columns:
         in_b.alias("in_b"),
         outcome.alias("outcome"),
     )
+
+
+def bucket_checksums(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Rows and checksums of each bucket of keys. Equal rows of a pair do not cancel out."""
+    row = F.struct(*[F.col(c) for c in sorted(df.columns)])
+    return df.groupBy(F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")).agg(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(row)).alias("mixed"), F.sum(F.hash(row).cast("long")).alias("total"))
+
+
+def differing_buckets(a: DataFrame, b: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """Numbers of the buckets of keys in which two tables of the same columns differ.
+
+    Each table is read once and reduced to a row per bucket; no row is joined.
+    """
+    sides = [bucket_checksums(t, keys, buckets).select("bucket", F.struct("rows", "mixed", "total").alias(name)) for t, name in ((a, "a"), (b, "b"))]
+    return sides[0].join(sides[1], "bucket", "full_outer").where("not (a <=> b)").select("bucket")
+
+
+def compare_by_checksum(a: DataFrame, b: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """As :func:`compare_relations`, joining only the rows of buckets that differ.
+
+    Worth it where most rows are equal. Both tables are read twice, so they should be stored ones.
+    """
+    differing = F.broadcast(differing_buckets(a, b, keys, buckets))  # at most one row per bucket
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) == F.col("bucket")
+    same = a.join(differing, bucket, "left_anti").select(*keys, F.lit(True).alias("in_a"), F.lit(True).alias("in_b"), F.lit("same").alias("outcome"))
+    return same.unionByName(compare_relations(a.join(differing, bucket, "left_semi"), b.join(differing, bucket, "left_semi"), keys))
