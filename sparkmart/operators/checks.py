@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,6 +228,17 @@ def check_ledger_balance(
     return sums.withColumn("difference", diff).where(F.abs(F.col("difference")) > tolerance)
 
 
+@dataclass(frozen=True)
+class KeyRule:
+    """What a column's values must meet: ``unique``, ``not_null``, or ``exists`` in a parent's column."""
+
+    kind: str
+    table: DataFrame
+    column: str
+    parent: DataFrame | None = None
+    parent_column: str | None = None
+
+
 @dataclass
 class Check:
     """A named check in a suite.
@@ -235,7 +247,8 @@ class Check:
     are ``(operator, threshold)`` pairs on the failure count, e.g. ``(">", 0)``;
     None disables that level. ``store_as`` names the table that keeps the
     failing rows. Where single rows fail, ``rows`` and the condition ``fails``
-    let a suite count all checks of the same rows in one scan.
+    let a suite count all checks of the same rows in one scan; checks with a
+    ``key_rule`` are all counted in one shuffle of key values.
     """
 
     name: str
@@ -247,6 +260,7 @@ class Check:
     model: str | None = None
     rows: DataFrame | None = None
     fails: Column | None = None
+    key_rule: KeyRule | None = None
 
 
 _OPS = {">": "__gt__", ">=": "__ge__", "=": "__eq__", "==": "__eq__", "!=": "__ne__", "<": "__lt__", "<=": "__le__"}
@@ -268,6 +282,64 @@ def row_check(name: str, rows: DataFrame, fails: Column, **settings) -> Check:
     return Check(name, rows.where(fails), rows=rows, fails=fails, **settings)
 
 
+def unique_check(name: str, table: DataFrame, column: str, **settings) -> Check:
+    """Values that occur more than once; NULL is one value."""
+    return Check(name, check_unique(table, column), key_rule=KeyRule("unique", table, column), **settings)
+
+
+def not_null_check(name: str, table: DataFrame, column: str, **settings) -> Check:
+    return Check(name, check_not_null(table, column), key_rule=KeyRule("not_null", table, column), **settings)
+
+
+def exists_check(name: str, table: DataFrame, column: str, parent: DataFrame, parent_column: str, **settings) -> Check:
+    """Rows whose non-NULL value has no parent row."""
+    violations = check_relationships(table, column, parent, parent_column)
+    return Check(name, violations, key_rule=KeyRule("exists", table, column, parent, parent_column), **settings)
+
+
+def key_counts(checks: Sequence[Check]) -> DataFrame:
+    """Failures of all key checks from one scan of each table and one shuffle.
+
+    Every checked or referenced column is a slot. Slots that are compared share a
+    domain, and the values of a domain are counted together, per slot. Values are
+    counted before the shuffle, so a frequent one is no burden.
+    """
+    slots: dict[tuple[int, str], int] = {}
+    tables: dict[int, DataFrame] = {}
+    domains: list[int] = []
+
+    def slot(table: DataFrame, column: str) -> int:
+        tables[id(table)] = table
+        if (id(table), column) not in slots:
+            slots[id(table), column] = len(domains)
+            domains.append(len(domains))
+        return slots[id(table), column]
+
+    failures = []
+    for rule in (c.key_rule for c in checks):
+        own = slot(rule.table, rule.column)
+        rows = F.col(f"n{own}")
+        if rule.kind == "unique":
+            failures.append(F.count_if(rows > 1))
+        elif rule.kind == "not_null":
+            failures.append(F.sum(F.when(F.col("value").isNull(), rows)))
+        else:
+            parent = slot(rule.parent, rule.parent_column)
+            domains = [domains[own] if d == domains[parent] else d for d in domains]
+            failures.append(F.sum(F.when(F.col("value").isNotNull() & (F.col(f"n{parent}") == 0), rows)))
+
+    def values(table: DataFrame) -> DataFrame:
+        own = [(column, n) for (t, column), n in slots.items() if t == id(table)]
+        return table.select(F.inline(F.array(*[
+            F.struct(F.lit(domains[n]).alias("domain"), F.lit(n).alias("slot"), F.col(column).cast("string").alias("value")) for column, n in own])))
+
+    counted = reduce(DataFrame.unionByName, map(values, tables.values())).groupBy("domain", "value").agg(
+        *[F.count_if(F.col("slot") == n).alias(f"n{n}") for n in slots.values()])
+    # Only the domain of a check counts for it: elsewhere its slot has no rows.
+    found = counted.agg(*[F.coalesce(f, F.lit(0)).alias(f"f{i}") for i, f in enumerate(failures)])
+    return found.select(F.inline(F.array(*[F.struct(*_labels(c), F.col(f"f{i}").alias("failures")) for i, c in enumerate(checks)])))
+
+
 def suite_counts(checks: Sequence[Check]) -> DataFrame:
     """Failure count and status per check, evaluated as one union in one job.
 
@@ -275,7 +347,12 @@ def suite_counts(checks: Sequence[Check]) -> DataFrame:
     ``warn`` if ``warn_if`` holds, else ``pass``.
     """
     parts, row_checks = [], {}
+    key_checks = [c for c in checks if c.key_rule]
+    if key_checks:
+        parts.append(key_counts(key_checks))
     for c in checks:
+        if c.key_rule:
+            continue
         if c.rows is None:
             parts.append(c.violations.agg(F.count("*").alias("failures")).select(*_labels(c), "failures"))
         else:

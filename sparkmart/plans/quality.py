@@ -239,34 +239,25 @@ def check_suite_summary(spark: SparkSession, data_dir: str, fail_on_error: bool
     return summary.select("check_name", "severity", "failures", "status")
 
 
-def _unique_failures(df: DataFrame, column: str) -> DataFrame:
-    return C.check_unique(df, column)
-
-
 def source_tests(shop: Shop) -> list[C.Check]:
     """Declared tests on the raw sources, on raw values, all at warning severity."""
     cu, pr, orr = shop.src("raw_customers"), shop.src("raw_products"), shop.src("raw_orders")
     countries, statuses, methods = shop.countries(), shop.statuses(), shop.payment_methods()
     warn = dict(severity="warn", warn_if=(">", 0), error_if=None)
     return [
-        C.Check("customers_id_unique", _unique_failures(cu, "customer_id"), **warn),
-        C.row_check("customers_id_not_null", cu, F.col("customer_id").isNull(), **warn),
-        C.Check("customers_email_unique", _unique_failures(cu, "email"), **warn),
-        C.row_check("customers_email_not_null", cu, F.col("email").isNull(), **warn),
-        C.Check("customers_country_exists",
-                C.check_relationships(cu, "country_code", countries, "country_code"), **warn),
-        C.Check("products_id_unique", _unique_failures(pr, "product_id"), **warn),
-        C.row_check("products_id_not_null", pr, F.col("product_id").isNull(), **warn),
-        C.Check("orders_id_unique", _unique_failures(orr, "order_id"), **warn),
-        C.row_check("orders_id_not_null", orr, F.col("order_id").isNull(), **warn),
-        C.Check("orders_customer_exists",
-                C.check_relationships(orr, "customer_id", cu, "customer_id"), **warn),
-        C.Check("orders_product_exists",
-                C.check_relationships(orr, "product_id", pr, "product_id"), **warn),
-        C.Check("orders_status_accepted",
-                C.check_relationships(orr, "status_code", statuses, "status_code"), **warn),
-        C.Check("orders_payment_exists",
-                C.check_relationships(orr, "payment_method_code", methods, "payment_method_code"), **warn),
+        C.unique_check("customers_id_unique", cu, "customer_id", **warn),
+        C.not_null_check("customers_id_not_null", cu, "customer_id", **warn),
+        C.unique_check("customers_email_unique", cu, "email", **warn),
+        C.not_null_check("customers_email_not_null", cu, "email", **warn),
+        C.exists_check("customers_country_exists", cu, "country_code", countries, "country_code", **warn),
+        C.unique_check("products_id_unique", pr, "product_id", **warn),
+        C.not_null_check("products_id_not_null", pr, "product_id", **warn),
+        C.unique_check("orders_id_unique", orr, "order_id", **warn),
+        C.not_null_check("orders_id_not_null", orr, "order_id", **warn),
+        C.exists_check("orders_customer_exists", orr, "customer_id", cu, "customer_id", **warn),
+        C.exists_check("orders_product_exists", orr, "product_id", pr, "product_id", **warn),
+        C.exists_check("orders_status_accepted", orr, "status_code", statuses, "status_code", **warn),
+        C.exists_check("orders_payment_exists", orr, "payment_method_code", methods, "payment_method_code", **warn),
     ]
 
 
@@ -283,20 +274,15 @@ def mart_tests(dim_customers: DataFrame, dim_products: DataFrame, fct_orders: Da
     warn = dict(severity="warn", warn_if=(">", 0), error_if=None)
     segments = ["VIP", "Regular", "Occasional", "New", "Prospect"]
     return [
-        C.Check("dim_customers_id_unique", C.check_unique(dim_customers, "customer_id"),
-                model="dim_customers", **warn),
-        C.row_check("dim_customers_id_not_null", dim_customers, F.col("customer_id").isNull(),
-                    model="dim_customers", **warn),
+        C.unique_check("dim_customers_id_unique", dim_customers, "customer_id", model="dim_customers", **warn),
+        C.not_null_check("dim_customers_id_not_null", dim_customers, "customer_id", model="dim_customers", **warn),
         C.row_check("dim_customers_segment_accepted", dim_customers, C.not_accepted("customer_segment", segments),
                     model="dim_customers", **warn),
-        C.Check("dim_products_id_unique", C.check_unique(dim_products, "product_id"),
-                model="dim_products", **warn),
-        C.Check("fct_orders_id_unique", C.check_unique(fct_orders, "order_id"),
-                model="fct_orders", **warn),
-        C.row_check("fct_orders_id_not_null", fct_orders, F.col("order_id").isNull(), model="fct_orders", **warn),
-        C.Check("fct_orders_customer_exists",
-                C.check_relationships(fct_orders, "customer_id", dim_customers, "customer_id"),
-                model="fct_orders", **warn),
+        C.unique_check("dim_products_id_unique", dim_products, "product_id", model="dim_products", **warn),
+        C.unique_check("fct_orders_id_unique", fct_orders, "order_id", model="fct_orders", **warn),
+        C.not_null_check("fct_orders_id_not_null", fct_orders, "order_id", model="fct_orders", **warn),
+        C.exists_check("fct_orders_customer_exists", fct_orders, "customer_id", dim_customers, "customer_id",
+                       model="fct_orders", **warn),
         C.Check("no_orphan_orders",
                 C.check_no_orphans(fct_orders, dim_customers, "customer_id"),
                 model="fct_orders", **warn),

@@ -17,7 +17,7 @@ from sparkmart.operators import maintenance as M
 from sparkmart.operators.contracts import Constraint, validate
 from sparkmart.operators.compare import check_equality as multiset_difference
 from sparkmart.operators.compare import compare_queries as multiset_summary
-from sparkmart.operators.compare import compare_relations as keyed_diff
+from sparkmart.operators.compare import compare_by_checksum
 from sparkmart.operators.audit import daily_run_history, fold_runs
 from sparkmart.plans import marts
 from sparkmart.plans.shop import Shop
@@ -189,11 +189,10 @@ def run_history_daily(spark: SparkSession, data_dir: str, as_of: dt.datetime = R
 
 def compare_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diff the order fact against the one built from loads before 2025-01-01, by order id."""
-    shop = Shop(spark, data_dir)
-    a = shop.fct_orders()
+    shop, wh = Shop(spark, data_dir), Warehouse.for_session(spark)
     early = shop.src("raw_orders").where(F.col("_loaded_at") < as_timestamp(dt.datetime(2025, 1, 1)))
-    b = shop.fct_orders(early)
-    return keyed_diff(a, b, ["order_id"])
+    a, b = (wh.read(wh.write(fact, name, "staging")) for fact, name in ((shop.fct_orders(), "fct_orders_all"), (shop.fct_orders(early), "fct_orders_early")))
+    return compare_by_checksum(a, b, ["order_id"])
 
 
 def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,16 @@ def test_compare_operators(spark):
     assert (summary["in_both"], summary["only_a"], summary["only_b"]) == (2, 2, 2)
     keyed = {r["k"]: r["outcome"] for r in compare.compare_relations(a.dropDuplicates(), b, ["k"]).collect()}
     assert keyed == {1: "same", 2: "same", 3: "changed", 4: "only_b"}
+
+
+def test_key_checks_scan_each_table_once_and_equal_single_checks(spark):
+    from conftest import sf_dir
+    from sparkmart.operators import checks as C
+    from sparkmart.plans.quality import source_tests
+    from sparkmart.plans.shop import Shop
+
+    checks = source_tests(Shop(spark, sf_dir("0.001").replace("sf0.001", "odd")))
+    counts = C.suite_counts(checks)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 6
+    assert {r.check_name: r.failures for r in counts.collect()} == {c.name: c.violations.count() for c in checks}
