@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import as_timestamp, seconds_between
@@ -25,7 +25,7 @@ def new_run_id() -> str:
     return "run_" + uuid.uuid4().hex[:16]
 
 
-def log_event(
+def event(
     warehouse,
     run_id: str,
     phase: str,
@@ -36,15 +36,56 @@ def log_event(
     models_failed: int | None = None,
     tests_passed: int | None = None,
     tests_failed: int | None = None,
-    table: str = "run_log",
-    custom_schema: str | None = "audit",
-) -> None:
-    """Append one start or end event of a run (``node_name`` None) or of a model."""
+) -> tuple:
+    """A start or end event of a run (``node_name`` None) or of a model, as of now."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = [(run_id, warehouse.target, node_name, phase, now, status, rows_affected, models_run,
-            models_failed, tests_passed, tests_failed)]
-    df = warehouse.spark.createDataFrame(row, RUN_LOG_SCHEMA)
-    warehouse.write(df, table, custom_schema, mode="append")
+    return (run_id, warehouse.target, node_name, phase, now, status, rows_affected, models_run, models_failed, tests_passed, tests_failed)
+
+
+def log_events(warehouse, events: list[tuple], table: str = "run_log", custom_schema: str | None = "audit") -> None:
+    warehouse.write(warehouse.spark.createDataFrame(events, RUN_LOG_SCHEMA), table, custom_schema, mode="append")
+
+
+def log_event(warehouse, run_id: str, phase: str, *, table: str = "run_log", custom_schema: str | None = "audit", **details) -> None:
+    """Append one event to the run log; ``details`` as in :func:`event`."""
+    log_events(warehouse, [event(warehouse, run_id, phase, **details)], table, custom_schema)
+
+
+def observed_write(warehouse, df: DataFrame, name: str, custom_schema: str | None = None, **measures: Column) -> tuple[str, dict]:
+    """Write a table and measure it on the way: its name, and ``rows`` with each aggregate of ``measures``.
+
+    The figures come from the write itself; the table is not read again.
+    """
+    seen = Observation()
+    measured = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[m.alias(n) for n, m in measures.items()])
+    relation = warehouse.write(measured, name, custom_schema)
+    return relation, {"rows": 0, **seen.get}
+
+
+class ModelLog:
+    """Writes the models of one run and logs the start and end of each, with its rows.
+
+    The end of a model and the start of the next are one append. A model that fails is logged as an error.
+    """
+
+    def __init__(self, warehouse, run_id: str):
+        self.warehouse, self.run_id, self.rows, self._ended = warehouse, run_id, {}, []
+
+    def write(self, df: DataFrame, name: str, custom_schema: str | None = None) -> str:
+        log_events(self.warehouse, [*self._ended, event(self.warehouse, self.run_id, "start", name)])
+        self._ended = []
+        try:
+            relation, measured = observed_write(self.warehouse, df, name, custom_schema)
+        except Exception:
+            self._ended = [event(self.warehouse, self.run_id, "end", name, "error")]
+            raise
+        self.rows[name] = measured["rows"]
+        self._ended = [event(self.warehouse, self.run_id, "end", name, "success", measured["rows"])]
+        return relation
+
+    def close(self, status: str, **details) -> None:
+        """Log the end of the last model and of the run."""
+        log_events(self.warehouse, [*self._ended, event(self.warehouse, self.run_id, "end", status=status, **details)])
 
 
 def fold_runs(run_log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.operators.audit import log_event, new_run_id
+from sparkmart.operators.audit import ModelLog, log_event, new_run_id
 from sparkmart.operators.contracts import enforce_schema
 from sparkmart.plans import marts, staging
 from sparkmart.plans.shop import Shop
@@ -23,29 +23,30 @@ from sparkmart.sources.warehouse import Warehouse
 MODEL_ORDER = ("stg_customers", "stg_products", "stg_orders", "dim_customers", "dim_products", "fct_orders")
 
 
-def _write(wh: Warehouse, df: DataFrame, name: str, contract, schema: str) -> str:
-    return wh.write(enforce_schema(df, contract), name, schema)
+def _write(writer: Warehouse | ModelLog, df: DataFrame, name: str, contract, schema: str) -> str:
+    return writer.write(enforce_schema(df, contract), name, schema)
 
 
-def build_marts(shop: Shop, wh: Warehouse, as_of: dt.date | None = None) -> dict[str, str]:
-    """Stage the three sources and build the three marts; return their table names."""
+def build_marts(shop: Shop, wh: Warehouse, as_of: dt.date | None = None, log: ModelLog | None = None) -> dict[str, str]:
+    """Stage the three sources and build the three marts; return their table names. With ``log``, each model is logged."""
+    writer = log or wh
     as_of = as_of or shop.as_of
     built = {
-        "stg_customers": _write(wh, shop.stg_customers(), "stg_customers", staging.STG_CUSTOMERS_SCHEMA, "staging"),
-        "stg_products": _write(wh, shop.stg_products(), "stg_products", staging.STG_PRODUCTS_SCHEMA, "staging"),
-        "stg_orders": _write(wh, shop.stg_orders(), "stg_orders", staging.STG_ORDERS_SCHEMA, "staging"),
+        "stg_customers": _write(writer, shop.stg_customers(), "stg_customers", staging.STG_CUSTOMERS_SCHEMA, "staging"),
+        "stg_products": _write(writer, shop.stg_products(), "stg_products", staging.STG_PRODUCTS_SCHEMA, "staging"),
+        "stg_orders": _write(writer, shop.stg_orders(), "stg_orders", staging.STG_ORDERS_SCHEMA, "staging"),
     }
     customers, products, orders = (wh.read(built[n]) for n in ("stg_customers", "stg_products", "stg_orders"))
     statuses, methods, countries = shop.statuses(), shop.payment_methods(), shop.countries()
     built["dim_customers"] = _write(
-        wh, marts.dim_customers(customers, orders, statuses, countries, as_of),
+        writer, marts.dim_customers(customers, orders, statuses, countries, as_of),
         "dim_customers", marts.DIM_CUSTOMERS_SCHEMA, "marts",
     )
     built["dim_products"] = _write(
-        wh, marts.dim_products(products, orders, statuses), "dim_products", marts.DIM_PRODUCTS_SCHEMA, "marts"
+        writer, marts.dim_products(products, orders, statuses), "dim_products", marts.DIM_PRODUCTS_SCHEMA, "marts"
     )
     built["fct_orders"] = _write(
-        wh, marts.fct_orders(orders, customers, products, statuses, methods, countries),
+        writer, marts.fct_orders(orders, customers, products, statuses, methods, countries),
         "fct_orders", marts.FCT_ORDERS_SCHEMA, "marts",
     )
     return built
@@ -64,21 +65,17 @@ def build_core_marts(spark: SparkSession, data_dir: str, as_of: dt.date = marts.
     wh = Warehouse.for_session(spark)
     run_id = new_run_id()
     log_event(wh, run_id, "start")
+    log = ModelLog(wh, run_id)
     try:
         load_seeds(wh, {name: shop.src(name) for name in SEED_NAMES}, "seeds")
         seeds_schema = wh.schema_name("seeds")
         shop_seeded = _SeededShop(shop, wh, seeds_schema)
-        built = build_marts(shop_seeded, wh, as_of)
+        built = build_marts(shop_seeded, wh, as_of, log)
         tests = run_mart_tests(wh, built["dim_customers"], built["dim_products"], built["fct_orders"])
     except Exception:
-        log_event(wh, run_id, "end", status="error")
+        log.close("error")
         raise
-    counts = None
-    for name in MODEL_ORDER:
-        part = wh.read(built[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("model_name"), "row_count"
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    counts = spark.createDataFrame([(name, log.rows[name]) for name in MODEL_ORDER], "model_name string, row_count long")
     failed = tests.where("failures > 0").groupBy("model_name").agg(
         F.count(F.lit(1)).alias("tests_failed")
     )
@@ -88,8 +85,7 @@ def build_core_marts(spark: SparkSession, data_dir: str, as_of: dt.date = marts.
     relation = wh.write(summary, "build_summary", "audit")
     result = wh.read(relation)
     stats = tests.agg(F.count_if(F.col("failures") > 0).alias("failed"), F.count_if(F.col("failures") == 0).alias("passed")).first()
-    log_event(wh, run_id, "end", status="success", models_run=len(MODEL_ORDER),
-              models_failed=0, tests_failed=stats["failed"], tests_passed=stats["passed"])
+    log.close("success", models_run=len(MODEL_ORDER), models_failed=0, tests_failed=stats["failed"], tests_passed=stats["passed"])
     return result
 
 

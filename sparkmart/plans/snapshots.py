@@ -47,10 +47,17 @@ def _newest_extract(spark: SparkSession, data_dir: str):
     return runs.groupBy(RUN).agg(F.min(RUN_TIME).alias(RUN_TIME)).orderBy(F.col(RUN).desc()).first()
 
 
+def _files_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the extracts is added, removed or rewritten. Reads no column of them."""
+    files = Sources(spark, data_dir)("crm_customer_extracts").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()))
+
+
 def _write_snapshot(spark: SparkSession, data_dir: str, name: str, strategy: str, **options) -> DataFrame:
     """Store the history of all extracts but the newest, built in one pass, then apply
     the newest to the stored table, as each weekly run does."""
     wh = Warehouse.for_session(spark)
+    state = _files_state(spark, data_dir)
     rows, newest = extracts(spark, data_dir), _newest_extract(spark, data_dir)
     number = newest[RUN] if newest else None
     earlier = rows.where(F.col(RUN) < F.lit(number))
@@ -59,7 +66,7 @@ def _write_snapshot(spark: SparkSession, data_dir: str, name: str, strategy: str
     if newest:
         extract = rows.where(F.col(RUN) == F.lit(number))
         wh.replace(H.snapshot_run(wh.read(relation), extract, KEY, newest[RUN_TIME], ATTRIBUTES, strategy, **options), relation)
-    wh.set_property(relation, "newest_extract", str(number))
+    wh.set_property(relation, "extract_files", state)
     return wh.read(relation)
 
 
@@ -79,11 +86,10 @@ def customer_snapshot_hard_deletes(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored timestamp snapshot; it is written first where it is missing or lacks the newest extract."""
+    """The stored timestamp snapshot; it is written first where it is missing or the extract files have changed since."""
     wh = Warehouse.for_session(spark)
     relation = wh.relation(f"{TIMESTAMP_SNAPSHOT}_{source_tag(data_dir)}", "snapshots")
-    newest = _newest_extract(spark, data_dir)
-    if wh.exists(relation) and wh.property(relation, "newest_extract") == str(newest[RUN] if newest else None):
+    if wh.exists(relation) and wh.property(relation, "extract_files") == _files_state(spark, data_dir):
         return wh.read(relation)
     return customer_snapshot_timestamp(spark, data_dir)
 
