@@ -77,16 +77,27 @@ def runs(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np
     return starts, np.searchsorted(starts, offsets)
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run (equal runs, equal hashes)."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    while len(_powers[0]) < len(data):
-        n = max(BLOCK_BYTES, 2 * len(data))
+def grow_powers(count: int) -> None:
+    while len(_powers[0]) < count:
+        n = max(BLOCK_BYTES, 2 * count)
         for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
             steps = np.full(n, base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes from each start to its end; spans may overlap."""
+    grow_powers(len(data))
+    until = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _powers[0][:len(data)])])
+    return mixed((until[ends] - until[starts]) * _powers[1][starts])
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run (equal runs, equal hashes)."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    grow_powers(len(data))
     sums = np.add.reduceat(values[data] * _powers[0][:len(data)], starts)
     return mixed(sums * _powers[1][starts])
 

@@ -5,10 +5,11 @@ smaller id. Every such string has an *anchor*: the smallest hash among its 16-by
 parts, so equal strings have equal anchors. The work narrows in steps:
 
 1. Anchors that occur in one document only are dropped; most text ends here.
-2. The text around each remaining anchor is cut out as a passage. Equal passages
-   become one row with their smallest document, so a passage that thousands of
-   documents share is sorted once.
-3. Passages are spread over shards by anchor, so that equal strings meet. Each
+2. The strings around each remaining anchor form a passage, known by its hash. Equal
+   passages become one row with their smallest document, so a passage that thousands
+   of documents share is sorted once.
+3. Where an anchor has several passages, these are cut out of their first documents
+   and spread over shards by anchor, so that equal strings meet. Each
    shard is sorted by suffixes (`induced_sorting`); neighbours in this order that
    share 50 bytes are repeats, also where passages differ elsewhere.
 4. What was found goes back to the documents, whose bytes are cut.
@@ -40,7 +41,8 @@ SIDE = (LENGTH - PART + 1) // 2
 SHARD_BYTES = 2 << 20
 # No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
-ANCHORS = ArrayType(StructType().add("anchor", LongType()).add("start", IntegerType()).add("strings", IntegerType()))
+PASSAGE = ["anchor", "start", "strings", "digest"]
+ANCHORS = ArrayType(StructType().add("anchor", LongType()).add("start", IntegerType()).add("strings", IntegerType()).add("digest", LongType()))
 SPANS = ArrayType(StructType().add("begin", IntegerType()).add("end", IntegerType()))
 
 
@@ -50,11 +52,11 @@ def part_hashes(data: np.ndarray) -> np.ndarray:
     return bytetext.mixed(words[:parts] * np.uint64(bytetext.BASE) + bytetext.mixed(words[PART - 8:PART - 8 + parts]))
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring 50-byte strings with one anchor: document, anchor, first string's start in the document, strings."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring 50-byte strings with one anchor: document, anchor, first string's start in the document, strings, hash of their bytes."""
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     least = part_hashes(data)
     width, window = 1, LENGTH - PART + 1
     while 2 * width <= window:
@@ -67,7 +69,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edges = np.flatnonzero(cut)
     starts, ends = edges[:-1], edges[1:]
     starts, ends = starts[whole[starts]], ends[whole[starts]]
-    return document[starts], least[starts].astype(np.int64), starts - offsets[document[starts]], ends - starts
+    digests = bytetext.span_hashes(data, starts, ends + LENGTH - 1).astype(np.int64)
+    return document[starts], least[starts].astype(np.int64), starts - offsets[document[starts]], ends - starts, digests
 
 
 @arrow_udf(ANCHORS)
@@ -81,10 +84,10 @@ def text_anchors(texts: pa.Array) -> pa.Array:
         # A long document in pieces that overlap by all but one byte of a string.
         for at in range(0, len(data) - LENGTH + 1, bytetext.BLOCK_BYTES):
             piece = data[at:at + bytetext.BLOCK_BYTES + LENGTH - 1]
-            document, anchor, start, strings = anchors(piece, np.array([0, len(piece)]))
-            found.append((document + first, anchor, start + at, strings))
-    document, anchor, start, strings = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(4))
-    rows = pa.StructArray.from_arrays([pa.array(anchor), pa.array(start, pa.int32()), pa.array(strings, pa.int32())], ["anchor", "start", "strings"])
+            document, anchor, start, *rest = anchors(piece, np.array([0, len(piece)]))
+            found.append((document + first, anchor, start + at, *rest))
+    document, anchor, start, strings, digest = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in range(5))
+    rows = pa.StructArray.from_arrays([pa.array(anchor), pa.array(start, pa.int32()), pa.array(strings, pa.int32()), pa.array(digest)], PASSAGE)
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(document, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
@@ -198,22 +201,26 @@ def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``mark``, ``spans``: for each of ``texts`` (``doc_id``, ``mark``, ``text``) that repeats an earlier document."""
-    found = texts.select("doc_id", "mark", F.explode(text_anchors("text")).alias("a")).select("doc_id", "mark", "a.*")
+    found = texts.select("doc_id", "mark", F.inline(text_anchors("text")))
     shared = stored(found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor"), "shared-anchors")
-    places = stored(found.join(shared, "anchor").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("places")), "shared-places")
-    cut = texts.dropDuplicates(["doc_id", "mark"]).join(places, ["doc_id", "mark"]).select(
-        "doc_id", "mark", F.explode(F.arrays_zip("places", cut_out("text", "places").alias("passage"))).alias("p"))
-    passages = stored(cut.select("doc_id", "mark", "p.places.*", "p.passage", F.xxhash64("p.passage").alias("digest")), "passages")
+    passages = stored(found.join(shared, "anchor"), "passages")
 
-    distinct = stored(passages.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("passage").alias("passage")), "distinct-passages")
-    shards = distinct.agg(F.coalesce(F.sum(F.length("passage")), F.lit(0))).first()[0] // SHARD_BYTES + 1
-    variants = distinct.repartition(shards, "anchor").withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("variants > 1")
-    own = variants.select("anchor", "digest", "passage", "first_doc").mapInArrow(sort_shard, f"anchor long, digest long, own {SPANS.simpleString()}")
-    repeated = stored(distinct.drop("passage").join(stored(own, "sorted-passages"), ["anchor", "digest"], "left").where("first_doc < last_doc or own is not null"), "repeated-passages")
+    place = F.struct("doc_id", "mark", "start", "strings")
+    distinct = stored(passages.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_doc")).select(
+        "anchor", "digest", "first.*", "last_doc"), "distinct-passages")
+    variants = distinct.withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("variants > 1")
+    places = variants.groupBy("doc_id", "mark").agg(F.collect_list(F.struct(*PASSAGE)).alias("places"))
+    cut = texts.dropDuplicates(["doc_id", "mark"]).join(places, ["doc_id", "mark"]).select(
+        F.col("doc_id").alias("first_doc"), F.explode(F.arrays_zip("places", cut_out("text", "places").alias("passage"))).alias("p"))
+    cut = stored(cut.select("p.places.anchor", "p.places.digest", "p.passage", "first_doc"), "passages-to-sort")
+    shards = cut.agg(F.coalesce(F.sum(F.length("passage")), F.lit(0))).first()[0] // SHARD_BYTES + 1
+    own = cut.repartition(shards, "anchor").mapInArrow(sort_shard, f"anchor long, digest long, own {SPANS.simpleString()}")
+    firsts = distinct.select("anchor", "digest", F.col("doc_id").alias("first_doc"), "last_doc")
+    repeated = stored(firsts.join(stored(own, "sorted-passages"), ["anchor", "digest"], "left").where("first_doc < last_doc or own is not null"), "repeated-passages")
 
     # A passage as a whole is repeated in all its documents but the first; there, what the shard found.
     whole = F.array(F.struct(F.lit(0).alias("begin"), (F.col("strings") + LENGTH - 1).alias("end")))
-    spans = passages.drop("passage").join(repeated, ["anchor", "digest"]).select(
+    spans = passages.join(repeated, ["anchor", "digest"]).select(
         "doc_id", "mark", "start", F.explode(F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(F.col("own"))).alias("s"))
     return spans.groupBy("doc_id", "mark").agg(F.collect_list(F.struct((F.col("start") + F.col("s.begin")).alias("begin"), (F.col("start") + F.col("s.end")).alias("end"))).alias("spans"))
 
