@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.dates import as_date, days_between, hours_between
 from sparkmart.functions.text import clean_code, clean_label
 from sparkmart.functions.tiers import flag, tier_by_thresholds
-from sparkmart.operators.relational import drop_copies
+from sparkmart.operators.relational import drop_copies, row_number_within
 from sparkmart.plans import marts
 from sparkmart.plans.shop import Shop
 
@@ -87,15 +87,15 @@ def int_customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders, numbered within the full history, with revenue net of discount."""
     shop = Shop(spark, data_dir)
-    fct = shop.fct_orders().where(F.col("status_category") == marts.COMPLETED)
-    discounts = shop.stg_orders("order_id", "discount_cents").withColumnRenamed("order_id", "_oid")
-    joined = fct.join(discounts, fct["order_id"] == discounts["_oid"], "left")
+    orders = shop.stg_orders("order_id", "customer_id", "status_code", "order_total_cents", "order_total", "discount_cents", "ordered_at")
+    numbered = row_number_within(orders, ["customer_id"], "ordered_at", ["order_id"], "customer_order_number")
+    completed = marts.with_status_category(numbered, shop.statuses()).where(F.col("status_category") == marts.COMPLETED)
     discount = (F.coalesce(F.col("discount_cents"), F.lit(0)).cast("decimal(38,0)") / 100)
     net = F.when(
         F.col("order_total").isNotNull(),
         F.round(F.col("order_total_cents").cast("decimal(38,0)") / 100 - discount, 2),
     )
-    return joined.select(
+    return completed.select(
         "order_id", "customer_id", "ordered_at", "order_total",
         discount.cast("double").alias("discount_amount"),
         net.cast("double").alias("net_amount"),

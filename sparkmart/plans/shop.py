@@ -58,7 +58,8 @@ class Shop:
         )
 
     def dim_products(self) -> DataFrame:
-        return marts.dim_products(self.stg_products(), self.stg_orders(), self.statuses())
+        orders = self.stg_orders("order_id", "customer_id", "product_id", "quantity", "status_code", "order_total_cents", "ordered_at")
+        return marts.dim_products(self.stg_products(), orders, self.statuses())
 
     def fct_orders(self, raw_orders: DataFrame | None = None) -> DataFrame:
         return marts.fct_orders(
@@ -132,6 +133,7 @@ def fct_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the line-level order fact: one row per line of a staged order."""
     shop = Shop(spark, data_dir)
-    df = marts.fct_order_lines(shop.src("raw_order_lines"), shop.stg_orders(), shop.stg_products(), shop.statuses())
+    orders = shop.stg_orders("order_id", "customer_id", "status_code", "order_date")
+    df = marts.fct_order_lines(shop.src("raw_order_lines"), orders, shop.stg_products(), shop.statuses())
     wh = Warehouse.for_session(spark)
     return wh.read(wh.write(df, "fct_order_lines", "marts"))
