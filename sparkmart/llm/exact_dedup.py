@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.tables import joinable, stored
+from sparkmart.llm.key_filter import MOST_WORDS, KeyFilter, packed, place, words_for
+from sparkmart.llm.tables import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -29,18 +30,10 @@ def text_sha256(text: Column) -> Column:
     return F.sha2(normalised(text), 256)
 
 
-def filter_place(sha256: Column, words: int) -> tuple[Column, Column]:
-    """The 64-bit word of the Bloom filter that a text falls into, and the two bits it sets there."""
-    h = F.xxhash64(sha256)
-    bits = (F.lit(1).cast("long"), F.pmod(F.shiftright(h, 40), F.lit(64)).cast("int"), F.pmod(F.shiftright(h, 48), F.lit(63)).cast("int"))
-    first = F.call_function("shiftleft", bits[0], bits[1])
-    second = F.call_function("shiftleft", bits[0], F.pmod(bits[1] + 1 + bits[2], F.lit(64)).cast("int"))
-    return F.pmod(F.xxhash64(sha256, F.lit(1)), F.lit(words)), first.bitwiseOR(second)
-
-
-def repeat_filter(fingerprints: DataFrame, words: int) -> DataFrame:
-    """Words of the filter with the bits that more than one text has set: columns ``word``, ``again``."""
-    word, mask = filter_place(F.col("text_sha256"), words)
+def repeat_filter(fingerprints: DataFrame, most_words: int = MOST_WORDS) -> KeyFilter:
+    """Filter of the stored ``fingerprints`` that keeps the bits which more than one text has set."""
+    words = words_for(fingerprints.count(), most_words)
+    word, mask = place(F.col("text_sha256"), words)
     masks = fingerprints.groupBy(word.alias("word"), mask.alias("mask")).agg(F.count("*").alias("texts"))
     # At most 64 x 63 / 2 different masks exist per word, so the list is short whatever the input.
     once_and_again = F.aggregate(
@@ -52,28 +45,14 @@ def repeat_filter(fingerprints: DataFrame, words: int) -> DataFrame:
         ),
         lambda acc: acc["again"],
     )
-    return masks.groupBy("word").agg(once_and_again.alias("again")).where("again != 0")
-
-
-def build_filter(fingerprints: DataFrame) -> tuple[DataFrame, int]:
-    """The repeat filter of a table with ``text_sha256``, ready to join, and its size in words."""
-    words = max(1024, fingerprints.count() // 2)
-    return joinable(stored(repeat_filter(fingerprints, words), "repeat-filter")), words
-
-
-def with_repeat_flag(rows: DataFrame, sha256: str, repeats: DataFrame, words: int, flag: str) -> DataFrame:
-    """Add ``flag``: whether the filter says that the row's text may occur again."""
-    word, mask = filter_place(F.col(sha256), words)
-    joined = rows.join(repeats, word == repeats["word"], "left")
-    return joined.select(*[rows[c] for c in rows.columns], F.coalesce(repeats["again"].bitwiseAND(mask) == mask, F.lit(False)).alias(flag))
+    return packed(fingerprints.sparkSession, masks.groupBy("word").agg(once_and_again.alias("bits")), words)
 
 
 def duplicate_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id`` (the document of equal text that stays),
     ``group_size``, ``kept``, ``text_sha256``. Rows that repeat an id are one document."""
     fingerprints = stored(docs.select(F.col(key).alias("doc_id"), text_sha256(F.col(text)).alias("text_sha256")), "fingerprints")
-    repeats, words = build_filter(fingerprints)
-    flagged = with_repeat_flag(fingerprints, "text_sha256", repeats, words, "may_repeat")
+    flagged = repeat_filter(fingerprints).flag(fingerprints, F.col("text_sha256"), "may_repeat")
     unique = flagged.where(~F.col("may_repeat")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     candidates = flagged.where("may_repeat").drop("may_repeat")
@@ -90,9 +69,8 @@ def drop_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     The row with the smallest id stays; of rows that share it, one fixed by the hash of the row.
     """
     fingerprints = stored(docs.select(text_sha256(F.col(text)).alias("text_sha256")), "fingerprints")
-    repeats, words = build_filter(fingerprints)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_sha256(F.col(text)).alias("text_sha256"))
-    flagged = with_repeat_flag(rows, "text_sha256", repeats, words, "may_repeat")
+    flagged = repeat_filter(fingerprints).flag(rows, F.col("text_sha256"), "may_repeat")
     first = F.struct(F.col("row")[key].isNull(), F.col("row")[key], F.xxhash64("row"))
     kept = flagged.where("may_repeat").groupBy("text_sha256").agg(F.min_by("row", first).alias("row"))
     return flagged.where(~F.col("may_repeat")).select("row.*").unionByName(kept.select("row.*"))

@@ -5,7 +5,8 @@ regression gives each paragraph a chance for every licence family and for
 "unknown", the class of ordinary text. It is trained on variants of the notices
 below and on ordinary paragraphs of the corpus; a second set of such paragraphs
 calibrates how sure it must be to leave "unknown". A prediction counts only if
-the words around it match a notice of that family.
+the words around it match a notice of that family. Where families differ in a word
+or two (GPL, LGPL, AGPL), the name in the text settles which of them it is.
 
 NULL and empty texts have no notices. A paragraph counts for one family; ties go
 to the first by name. Repeated rows get equal results.
@@ -27,6 +28,10 @@ from sparkmart.llm.tables import bounded_sample
 
 # Common wordings of licence notices, by family.
 NOTICES = {
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Affero General Public License."),
     "all-rights-reserved": (
         "All rights reserved.",
         "Copyright by the authors. All rights reserved.",
@@ -39,19 +44,68 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     "cc-by": (
         "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under a Creative Commons Attribution License."),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial License."),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives License."),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License."),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NoDerivatives License."),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-ShareAlike License."),
+    "cc0": (
+        "Released under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    "epl": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU General Public License."),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Lesser General Public License."),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     "mpl-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "unlicense": (
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain."),
 }
+# Families whose notices differ in a word or two, and how each is named in lower-case words without punctuation.
+RELATIVES = (
+    {"agpl": r"gnu affero", "gpl": r"gnu general", "lgpl": r"gnu (lesser|library)"},
+    {
+        "cc-by": r"\b(cc by|attribution)\b(?! (nc|nd|sa|non ?commercial|no ?deriv\w*|share ?alike)\b)",
+        "cc-by-nc": r"\b(by nc|attribution non ?commercial)\b(?! (nd|sa|no ?deriv\w*|share ?alike)\b)",
+        "cc-by-nc-nd": r"\b(by nc nd|attribution non ?commercial no ?deriv\w*)\b",
+        "cc-by-nc-sa": r"\b(by nc sa|attribution non ?commercial share ?alike)\b",
+        "cc-by-nd": r"\b(by nd|attribution no ?deriv\w*)\b",
+        "cc-by-sa": r"\b(by sa|attribution share ?alike)\b",
+    },
+    # Short notices that differ only in the name.
+    {"bsd": r"\bbsd\b|redistribution and use", "isc": r"\bisc\b|with or without fee", "mit": r"\bmit\b|free of charge", "unlicense": r"\bunlicense\b|unencumbered"},
+)
 FAMILIES = tuple(sorted(NOTICES))
 UNKNOWN = len(FAMILIES)
 PARAGRAPH_WORDS = 40
@@ -112,6 +166,16 @@ def template_match(text: str, family: str) -> float:
     return max(len(held & pairs) / len(pairs) for pairs in TEMPLATES[family])
 
 
+def confirmed_family(text: str, odds: np.ndarray) -> tuple[str, float, bool]:
+    """The likeliest family or the relative that the text names, its match with a notice, and whether that confirms it."""
+    likeliest = FAMILIES[int(odds[:UNKNOWN].argmax())]
+    named = next((r for r in RELATIVES if likeliest in r), {likeliest: ""})
+    words = " ".join(words_of(text))
+    matches = {f: template_match(text, f) for f, name in named.items() if re.search(name, words)}
+    best = max(matches, key=lambda f: (matches[f] >= LEAST_MATCH, f == likeliest, matches[f]), default=None)
+    return (best, matches[best], True) if best and matches[best] >= LEAST_MATCH else (likeliest, template_match(text, likeliest), False)
+
+
 def variants(count: int = 60) -> tuple[list[str], list[int]]:
     """Notices with words dropped or strange words around them, and their families."""
     rng, texts, labels = np.random.default_rng(3), [], []
@@ -154,14 +218,14 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", max_rows: in
             bias -= 0.02 * miss
     weights[-1] = 0
     model = LicenseModel(weights, bias.astype(np.float32), 0.5)
-    held = [c for t in ordinary[1::2] for c in [best_chance(t, model)]]
+    held = [licence_chance(t, model) for t in ordinary[1::2]]
     return LicenseModel(weights, model.bias, max(0.5, float(np.quantile(held, 1 - FALSE_ALARMS)))) if held else model
 
 
-def best_chance(text: str, model: LicenseModel) -> float:
-    """Highest chance of any family over the paragraphs of a text."""
+def licence_chance(text: str, model: LicenseModel) -> float:
+    """Highest chance that a paragraph of the text is a notice of any family."""
     first, _, index = paragraphs(*bytetext.utf8(pa.array([text])))
-    return float(chances(first, index, model.weights, model.bias)[:, :UNKNOWN].max()) if len(first) else 0.0
+    return float(1 - chances(first, index, model.weights, model.bias)[:, UNKNOWN].min()) if len(first) else 0.0
 
 
 def notices(text: Column | str, model: LicenseModel) -> Column:
@@ -176,14 +240,13 @@ def notices(text: Column | str, model: LicenseModel) -> Column:
             if not len(first):
                 continue
             sure = chances(first, index, model.weights, model.bias)
-            for p in np.flatnonzero(sure[:, :UNKNOWN].max(axis=1) >= model.least_chance):
-                family = FAMILIES[int(sure[p, :UNKNOWN].argmax())]
+            for p in np.flatnonzero(1 - sure[:, UNKNOWN] >= model.least_chance):
                 doc = int(np.searchsorted(offsets, starts[first[p]], "right")) - 1
                 # A notice may go on in the next paragraph or begin in the one before.
                 low, high = max(0, first[p] - PARAGRAPH_WORDS // 2), first[p] + PARAGRAPH_WORDS + PARAGRAPH_WORDS // 2
                 a, b = max(offsets[doc], starts[low]), min(offsets[doc + 1], starts[high] if high < len(starts) else len(data))
-                match = template_match(data[a:b].tobytes().decode("utf-8", "ignore"), family)
-                out[begin + doc].append({"family": family, "chance": float(sure[p, :UNKNOWN].max()), "match": match, "confirmed": match >= LEAST_MATCH})
+                family, match, confirmed = confirmed_family(data[a:b].tobytes().decode("utf-8", "ignore"), sure[p])
+                out[begin + doc].append({"family": family, "chance": float(1 - sure[p, UNKNOWN]), "match": match, "confirmed": confirmed})
         return pa.array(out, kind)
 
     return scan(text)

@@ -136,6 +136,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 40, old_shards: in
     The changed shards go to ``path``, a new folder (by default one among the checkpoints); see ``rewrite_affected``.
     Returns ``doc_id``, ``size``, ``text_crc32``, ``old_shard``, ``shard`` and ``slot``, the row's
     place in its shard, without gaps from 0. Rows of written shards are read from their files.
+    Columns of ``docs`` named ``old_shard`` or ``shard`` give way to the new ones in the files.
     """
     path = path or f"{checkpoint_dir(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
     measured = [F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), text_crc(F.col(text)).alias("text_crc32"), old_shard.cast("int").alias("old_shard")]
@@ -185,10 +186,10 @@ def rewrite_affected(rows: DataFrame, path: str, text: str = "text", key: str =
 
 def written_rows(spark: SparkSession, path: str, schema: StructType, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of written shards, each with its ``slot``: the rows in earlier files of its shard and before it in its own."""
-    files = spark.read.schema(schema).parquet(path).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = spark.read.schema(schema).parquet(path).select(
+        F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), text_crc(F.col(text)).alias("text_crc32"), "old_shard", "shard",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     counts = files.groupBy("shard", "file").agg(F.count("*").alias("rows"))
     earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     firsts = stored(counts.select("file", F.coalesce(earlier, F.lit(0)).alias("first_slot")), "shard-files")
-    return files.join(F.broadcast(firsts), "file").select(
-        F.col(key).alias("doc_id"), row_size(F.col(text)).alias("size"), text_crc(F.col(text)).alias("text_crc32"), "old_shard", "shard",
-        (F.col("first_slot") + F.col("place")).alias("slot"))
+    return files.join(F.broadcast(firsts), "file").select("doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))

@@ -40,11 +40,3 @@ def split_of(doc_id: Column, parts: int) -> Column:
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """The ``rows`` rows whose hashed ``key`` is smallest: the same rows in every run."""
     return df.orderBy(F.xxhash64(key), key).limit(rows)
-
-
-def joinable(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """``df``, a stored table of ids or keys, marked for broadcast if it has at most ``most_rows`` rows.
-
-    A larger one is left to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= most_rows else df

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
-from sparkmart.llm import (exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, packing, personal_data,
+from sparkmart.llm import (exact_dedup, key_filter, language_id, license_scan, line_quality, mixing, near_dedup, packing, personal_data,
                            quality_classifier, sharding)
 from sparkmart.llm.components import connected_components
 
@@ -124,7 +124,7 @@ def test_alignment_similarity():
 
 def test_near_duplicates_of_odd_rows(odd, empty):
     found = near_dedup.near_duplicate_classes(odd).collect()
-    assert len(found) == sum(r[0] is not None for r in odd_rows())
+    assert len(found) == len(odd_rows()) and all(r.kept and r.class_size == 1 for r in found if r.doc_id is None)
     assert {r.class_id for r in found if r.doc_id in (1, 2)} == {1}
     assert all(r.class_size == 1 for r in found if r.doc_id in (3, 4, 5))
     kept = near_dedup.drop_near_duplicates(odd)
@@ -132,6 +132,16 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_with_text_ids_and_a_shared_passage(spark):
+    """Pairs of near copies among texts that all share a long passage."""
+    passage, texts = prose(7, 150), {}
+    for k in range(60):
+        own = prose(300 + k, 60)
+        texts[f"t{k}a"], texts[f"t{k}b"] = f"{passage} {own}", f"{passage} {own} end"
+    found = {r.doc_id: r for r in near_dedup.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()}
+    assert all(found[f"t{k}a"].class_id == found[f"t{k}b"].class_id for k in range(60)) and len({r.class_id for r in found.values()}) == 60
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 102), (200, 200)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -204,6 +214,12 @@ def test_only_affected_shards_are_rewritten(spark, tmp_path):
     assert counts | {2: spark.read.parquet(f"{path}/shard=2").count()} == {0: 150, 1: 150, 2: 100}
 
 
+def test_resharding_with_clashing_column_names(spark, odd):
+    docs = odd.select("*", *[F.lit(7).alias(c) for c in ("file", "place", "shard", "old_shard", "block", "size", "slot")])
+    placed = sharding.reshard(docs, F.lit(0), 4, 4).collect()
+    assert len(placed) == len(odd_rows()) and {r.old_shard for r in placed} == {0}
+
+
 def test_resharding_writes_every_row_once(spark, tmp_path):
     """Half of the shards are emptied; ids are missing or repeated."""
     rows = [(None if i % 10 == 0 else i // 2, f"text {i}", i % 8) for i in range(800)]
@@ -332,6 +348,20 @@ def test_license_notices(spark, odd, empty):
     assert license_scan.scan_licenses(empty, license_scan.train(empty)).count() == 0
 
 
+def test_every_notice_names_its_own_family(spark):
+    """Also in wordings that the notices of the library do not have."""
+    plain = [(i, prose(i, 80)) for i in range(300)]
+    other = {
+        "Distributed under the GNU Lesser General Public License, version 2.1.": "lgpl", "Licensed under the GNU Affero General Public License.": "agpl",
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.": "cc-by-sa", "Licensed under CC BY-SA 3.0.": "cc-by-sa"}
+    wanted = [(notice, family) for family, own in license_scan.NOTICES.items() for notice in own] + list(other.items())
+    noted = [(1000 + k, f"{prose(k, 90)}\n{notice}\n{prose(k + 500, 90)}") for k, (notice, _) in enumerate(wanted)]
+    model = license_scan.train(spark.createDataFrame(plain, "doc_id long, text string"))
+    found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(spark.createDataFrame(plain + noted, "doc_id long, text string"), model).collect()}
+    assert [(notice, found[1000 + k]) for k, (notice, _) in enumerate(wanted)] == wanted
+    assert not any(found[i] for i, _ in plain)
+
+
 PLAIN_FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -368,6 +398,29 @@ def test_personal_data_by_its_cue(spark):
     assert found[90].spans == "other:11:22" and found[91].spans == ""
 
 
+def test_personal_data_by_several_words_and_by_value(spark):
+    """Each word of "call me at" is common, the three together are not; a number after another one is known from elsewhere."""
+    known = [(i, f"{prose(i, 8)} me at {prose(i + 90, 5)} call me at +1 (555) 010-{1000 + i} at home call me {prose(i + 50, 8)}") for i in range(20)]
+    rest = [(90, "so call me at 030-1234567 now"), (91, "look at 030-1234567 now"), (92, "paid 4111 1111 1111 1111."), (93, "row 77 4111111111111111 12345"), (94, "row 4111111111111112")]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(known + rest, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(90, 95)] == ["other:14:25", "", "card:5:24", "other:7:23", ""]
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"user{i}@mail.example 2024{i:06d}" for i in range(20_000))
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.n_email == 20_000 and found.base_sha256 == hashlib.sha256(",".join(s for s in plain_spans(text).split(",") if s.startswith("email")).encode()).hexdigest()
+
+
+def test_key_filter_misses_no_key(spark):
+    keys, others = spark.range(20_000).select(F.col("id").cast("string").alias("k")), spark.range(20_000, 40_000).select(F.col("id").cast("string").alias("k"))
+    for most_words, most_alarms in ((key_filter.MOST_WORDS, 2000), (1, 20_000)):
+        made = key_filter.key_filter(keys, "k", most_words)
+        assert made.flag(keys, F.col("k"), "held").where("held").count() == 20_000
+        assert made.flag(others, F.col("k"), "held").where("held").count() <= most_alarms
+    assert key_filter.key_filter(keys.limit(0), "k").flag(others, F.col("k"), "held").where("held").count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     base = prose(5, 120)
     rows = [(i, prose(1000 + i, 100), "en", f"s{i % 3}", 0) for i in range(60)]
