@@ -44,26 +44,32 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     "cc-by": (
         "Licensed under CC BY 4.0.",
+        "Licensed under CC BY.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under a Creative Commons Attribution License."),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
+        "Licensed under CC BY-NC.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under a Creative Commons Attribution-NonCommercial License."),
     "cc-by-nc-nd": (
         "Licensed under CC BY-NC-ND 4.0.",
+        "Licensed under CC BY-NC-ND.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
         "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives License."),
     "cc-by-nc-sa": (
         "Licensed under CC BY-NC-SA 4.0.",
+        "Licensed under CC BY-NC-SA.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
         "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License."),
     "cc-by-nd": (
         "Licensed under CC BY-ND 4.0.",
+        "Licensed under CC BY-ND.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
         "Licensed under a Creative Commons Attribution-NoDerivatives License."),
     "cc-by-sa": (
         "Licensed under CC BY-SA 4.0.",
+        "Licensed under CC BY-SA.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under a Creative Commons Attribution-ShareAlike License."),
     "cc0": (
