@@ -142,6 +142,35 @@ def test_near_duplicates_with_text_ids_and_a_shared_passage(spark):
     assert all(found[f"t{k}a"].class_id == found[f"t{k}b"].class_id for k in range(60)) and len({r.class_id for r in found.values()}) == 60
 
 
+def one_bucket():
+    """Ten pairs of near copies and a chain of texts in which only neighbours are near, each with its place."""
+    texts = [f"{prose(500 + k, 80)}{end}" for k in range(10) for end in ("", " end")]
+    words = prose(600, 300).split()
+    return list(enumerate([*texts, *(" ".join(words[20 * k:20 * k + 200]) for k in range(5))]))
+
+
+def test_every_link_of_a_bucket_is_found(spark):
+    """More classes in one bucket than leaders, and classes that hold together without a common leader."""
+    rows = one_bucket()
+    docs = spark.createDataFrame(rows, "id long, text string")
+    links = near_dedup.linked_texts(docs.select("id", F.array(F.lit(1).cast("long")).alias("sketches")), lambda ids: docs.join(ids, "id"))
+    found = {r.id: r.component for r in connected_components(links).collect()}
+    assert found == {**{k: k // 2 * 2 for k in range(20)}, **{k: 20 for k in range(20, 25)}}
+
+
+def test_pairs_across_classes_against_all_pairs(spark):
+    """Texts at all distances, some of one class already: no similar pair of two classes is left out."""
+    rng, base, rows = np.random.default_rng(8), prose(700, 120).split(), []
+    for k in range(60):
+        words = list(base)
+        for at in rng.integers(0, len(words), k % 6):
+            words[at] = f"changed{rng.integers(3)}"
+        rows.append((k, k if k % 3 else 0, " ".join(words[:len(words) - k % 9])))
+    found = {(r.a, r.b) for r in near_dedup.pairs_across_classes(spark.createDataFrame(rows, "id long, component long, text string")).collect()}
+    near = {(a, b) for a, c, x in rows for b, d, y in rows if a < b and c != d and jaccard(x, y) >= 0.8}
+    assert near and near <= found and all(rows[a][1] != rows[b][1] for a, b in found)
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 102), (200, 200)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
