@@ -158,6 +158,13 @@ def test_every_link_of_a_bucket_is_found(spark):
     assert found == {**{k: k // 2 * 2 for k in range(20)}, **{k: 20 for k in range(20, 25)}}
 
 
+def test_pipeline_keeps_one_text_of_each_class_in_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "text_sketches", lambda text: F.array(F.lit(1).cast("long")))
+    docs = spark.createDataFrame(one_bucket(), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 21, 2))
+
+
 def test_pairs_across_classes_against_all_pairs(spark):
     """Texts at all distances, some of one class already: no similar pair of two classes is left out."""
     rng, base, rows = np.random.default_rng(8), prose(700, 120).split(), []
