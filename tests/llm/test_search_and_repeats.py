@@ -75,6 +75,12 @@ def test_repeated_passages_are_removed_byte_by_byte(odd, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_texts_are_cut_without_shuffling_passages_again(odd):
+    """Texts take much disk on their way to the last join; passages must not lie beside them there."""
+    read = {path.split("/")[-2].rsplit("-", 1)[0] for path in repeated_passages.remove_repeats(odd).inputFiles()}
+    assert read == {"repeated-spans"}
+
+
 def terms(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
