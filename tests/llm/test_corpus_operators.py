@@ -4,9 +4,11 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import os
 import re
 import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -206,6 +208,38 @@ def test_packing_round_trip(spark, odd, tokenizer_file, copies):
         assert sum(p.length for p in own) <= packing.CAPACITY
 
 
+def test_known_fragments_take_little_memory(tokenizer_file):
+    """Workers remember hundreds of thousands of fragments, and stay alive with that memory."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    words = ["".join(w) for w in itertools.product(["ba", "de", "fi", "go", "ku"], repeat=6)]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    whole = np.array([0, len(data)])
+    tokenizer.encode(np.full(len(data), ord("a"), np.uint8), whole)
+    tracemalloc.start()
+    try:
+        ids, _ = tokenizer.encode(data, whole)
+        expected = tokenizer.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+        assert ids.tolist() == expected
+        del ids, expected
+        assert tracemalloc.get_traced_memory()[0] < 64 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("special", [True, False])
+def test_fragments_are_encoded_as_if_alone(tokenizer_file, special):
+    """Together with others or, without a special token to stand between them, one by one."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    if not special:
+        tokenizer.separator = None
+    fragments = ["don't", "0", "\u0301x", "É0", "...", "\u00a0", "stop"]
+    ids, lengths = tokenizer.encode_fragments(fragments)
+    alone = [tokenizer.tokenizer.encode(x, add_special_tokens=False).ids for x in fragments]
+    assert ids.tolist() == [i for x in alone for i in x] and lengths.tolist() == [len(x) for x in alone]
+
+
 def test_harmonic_classes_fill_their_bins():
     for tokens in range(1, 5000, 7):
         pieces = packing.cut_lengths(tokens)
